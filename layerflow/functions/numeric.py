@@ -13,6 +13,8 @@ from pyspark.sql import types as T
 
 # Text of the form: optional sign, digits, a point, digits ('10.1', '-.5', '10.', '.').
 _FRACTION_TEXT = r"^[+-]?[0-9]*\.[0-9]*$"
+# A whole number: optional sign, then digits ('+7', '-12').
+_WHOLE_TEXT = r"^[+-]?[0-9]+$"
 
 _INTEGRAL_TARGETS = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 
@@ -36,8 +38,8 @@ def parse_int_expr(col: Column, source_type: T.DataType, target: str = "int") ->
         sign = F.regexp_extract(text, r"^([+-]?)", 1)
         digits = F.regexp_extract(text, r"^[+-]?([0-9]*)", 1)
         whole = F.concat(sign, F.when(digits == "", F.lit("0")).otherwise(digits))
-        return F.when(text.rlike(_FRACTION_TEXT), whole.try_cast(target)).otherwise(
-            text.try_cast(target)
+        return F.when(text.rlike(_FRACTION_TEXT), whole.try_cast(target)).when(
+            text.rlike(_WHOLE_TEXT), text.try_cast(target)
         )
     # Numbers: try_cast truncates toward zero and gives NULL on overflow, NaN and infinity.
     return col.try_cast(target)

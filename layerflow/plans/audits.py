@@ -368,3 +368,107 @@ def load_volume_frame(name: str, df: DataFrame) -> DataFrame:
 
 def daily_load_volume(spark: SparkSession, source_dir: str) -> DataFrame:
     return _union([load_volume_frame(n, read_source(spark, source_dir, n)) for n in SOURCE_KEYS])
+
+
+# Reference SQL (DuckDB) over the raw sources, used to test these plans.
+_SOURCE_COLUMNS = {
+    "borrowers": "client_id, name, age, gender, address, corporate, income, loan_count, ingestion_date",
+    "collaterals": "collateral_id, client_id, type, value, ingestion_date",
+    "credits": "credit_id, client_id, amount, balance, status, ingestion_date",
+    "market_ticks": "market_id, symbol, price, change_pct, ingestion_date",
+    "credit_feed": "credit_id, client_id, amount, balance, status, ingestion_date",
+}
+
+EXACT_DUPLICATE_REPORT_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, CAST({SOURCE_KEYS[t]} AS VARCHAR) AS row_key, count(*) AS copies "
+    f"FROM {t} GROUP BY {cols} HAVING count(*) > 1"
+    for t, cols in _SOURCE_COLUMNS.items()
+)
+
+DUPLICATE_KEY_REPORT_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS table_name, CAST({SOURCE_KEYS[t]} AS BIGINT) AS row_key, count(*) AS versions,
+       CAST(sum(n) AS BIGINT) AS total_rows, min(f) AS first_load, max(l) AS last_load
+FROM (SELECT {cols}, count(*) AS n, min(ingestion_date) AS f, max(ingestion_date) AS l FROM {t} GROUP BY {cols}) AS v
+GROUP BY {SOURCE_KEYS[t]} HAVING count(*) > 1"""
+    for t, cols in _SOURCE_COLUMNS.items()
+    if t != "credit_feed"
+)
+
+ORPHAN_CREDITS_SQL = """
+SELECT client_id, count(*) AS credit_rows, sum(amount) AS total_amount FROM credits
+WHERE CAST(client_id AS BIGINT) NOT IN (SELECT client_id FROM borrowers) GROUP BY client_id
+"""
+
+ORPHAN_COLLATERALS_SQL = """
+SELECT client_id, count(*) AS collateral_rows, sum(value) AS total_value FROM collaterals
+WHERE CAST(client_id AS BIGINT) NOT IN (SELECT client_id FROM borrowers) GROUP BY client_id
+"""
+
+REFINED_REJECTS_SQL = f"""
+SELECT table_name, row_key, reason FROM (
+  SELECT 'clients' AS table_name, client_id AS row_key,
+         CASE WHEN client_id IS NULL THEN 'null:client_id' WHEN name IS NULL THEN 'null:name'
+              WHEN name = '' THEN 'empty:name' WHEN address IS NULL OR address = '' THEN 'empty:address'
+              WHEN gender IS NULL OR gender NOT IN (0, 1) THEN 'not_allowed:gender'
+              WHEN corporate IS NULL OR corporate NOT IN ('Retail', 'SME', 'Corporate', 'Other') THEN 'not_allowed:corporate'
+         END AS reason
+  FROM ({layers.PARSED_CLIENTS_SQL}) AS p
+  UNION ALL
+  SELECT 'collaterals', collateral_id,
+         CASE WHEN collateral_id IS NULL THEN 'null:collateral_id' WHEN client_id IS NULL THEN 'null:client_id'
+              WHEN type IS NULL OR type NOT IN ('mortgage_registration', 'lombard_loans', 'company_equipment',
+                                                'cash_savings/deposits') THEN 'not_allowed:type' END
+  FROM ({layers.PARSED_COLLATERALS_SQL}) AS p
+  UNION ALL
+  SELECT 'credits', credit_id,
+         CASE WHEN credit_id IS NULL THEN 'null:credit_id' WHEN client_id IS NULL THEN 'null:client_id'
+              WHEN status IS NULL OR status NOT IN (0, 1) THEN 'not_allowed:status' END
+  FROM ({layers.PARSED_CREDITS_SQL}) AS p
+  UNION ALL
+  SELECT 'market', market_id,
+         CASE WHEN market_id IS NULL THEN 'null:market_id' WHEN symbol IS NULL THEN 'null:symbol'
+              WHEN symbol = '' THEN 'empty:symbol' END
+  FROM ({layers.PARSED_MARKET_SQL}) AS p
+) AS r WHERE reason IS NOT NULL
+"""
+
+LAYER_ROW_RECONCILIATION_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{short}' AS table_name, (SELECT count(*) FROM {source}) AS source_rows,
+       (SELECT count(*) FROM ({parsed}) AS p) AS parsed_rows, (SELECT count(*) FROM ({refined}) AS r) AS refined_rows,
+       (SELECT count(*) FROM ({parsed}) AS p) - (SELECT count(*) FROM ({refined}) AS r) AS dropped_rows"""
+    for short, source, parsed, refined in [
+        ("clients", "borrowers", layers.PARSED_CLIENTS_SQL, layers.REFINED_CLIENTS_SQL),
+        ("collaterals", "collaterals", layers.PARSED_COLLATERALS_SQL, layers.REFINED_COLLATERALS_SQL),
+        ("credits", "credits", layers.PARSED_CREDITS_SQL, layers.REFINED_CREDITS_SQL),
+        ("market", "market_ticks", layers.PARSED_MARKET_SQL, layers.REFINED_MARKET_SQL),
+    ]
+)
+
+_NORMAL_SYMBOL_SQL = "upper(regexp_replace(symbol, '^\\s+|\\s+$', '', 'g'))"
+
+SYMBOL_SPELLING_REPORT_SQL = f"""
+SELECT norm AS symbol, count(DISTINCT symbol) AS spellings, count(*) AS quotes,
+       count(*) FILTER (WHERE symbol = norm) AS clean_quotes
+FROM (SELECT symbol, {_NORMAL_SYMBOL_SQL} AS norm FROM market_ticks WHERE symbol IS NOT NULL) AS m
+WHERE norm <> '' GROUP BY norm HAVING count(DISTINCT symbol) > 1
+"""
+
+DAILY_LOAD_VOLUME_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS table_name, day, CAST(sum(n) AS BIGINT) AS rows, count(DISTINCT {SOURCE_KEYS[t]}) AS distinct_keys,
+       CAST(sum(n) - count(*) AS BIGINT) AS exact_repeats
+FROM (SELECT CAST(timezone('UTC', ingestion_date) AS DATE) AS day, {cols}, count(*) AS n FROM {t} GROUP BY ALL) AS d
+GROUP BY day"""
+    for t, cols in _SOURCE_COLUMNS.items()
+)
+
+UNMAPPED_COLLATERAL_LABELS_SQL = """
+SELECT type AS label, count(*) AS rows, count(DISTINCT client_id) AS owners, sum(value) AS total_value,
+       CASE upper(regexp_replace(type, '^\\s+|\\s+$', '', 'g'))
+            WHEN 'MORTGAGE REGISTRATION' THEN 'mortgage_registration' WHEN 'LOMBARD LOANS' THEN 'lombard_loans'
+            WHEN 'COMPANY EQUIPMENT' THEN 'company_equipment'
+            WHEN 'CASH SAVINGS/DEPOSITS' THEN 'cash_savings/deposits' END AS likely_code
+FROM collaterals
+WHERE type IS NULL
+   OR type NOT IN ('Mortgage Registration', 'Lombard Loans', 'Company Equipment', 'Cash Savings/Deposits')
+GROUP BY type
+"""

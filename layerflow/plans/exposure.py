@@ -16,7 +16,14 @@ from pyspark.sql import functions as F
 
 from layerflow.functions.text import partial_mask, sha256_hex, trim_white
 from layerflow.plans import layers, marts
-from layerflow.plans.history import latest_clients, latest_credits
+from layerflow.plans.history import (
+    LATEST_CLIENT_RECORDS_SQL,
+    LATEST_CREDIT_STATE_SQL,
+    latest_clients,
+    latest_credits,
+)
+from layerflow.plans.layers import REFINED_CLIENTS_SQL, REFINED_COLLATERALS_SQL, REFINED_CREDITS_SQL
+from layerflow.plans.marts import PORTFOLIO_ROWS_SQL
 from layerflow.plans.jobs import DEFAULT_AS_OF
 from layerflow.sources.schemas import read_source
 
@@ -328,3 +335,119 @@ def loan_to_value_frame(credits: DataFrame, collaterals: DataFrame) -> DataFrame
 
 def loan_to_value(spark: SparkSession, source_dir: str) -> DataFrame:
     return loan_to_value_frame(read_source(spark, source_dir, "credits"), read_source(spark, source_dir, "collaterals"))
+
+
+# Reference SQL (DuckDB) over the raw sources, used to test these plans.
+HIGH_RISK_BORROWERS_SQL = f"""
+SELECT client_id, name, total_loan_amount, total_balance, total_collateral_value, debt_to_income_ratio,
+       collateral_coverage_ratio, COALESCE(debt_to_income_ratio > 0.5, false) AS debt_trigger,
+       COALESCE(collateral_coverage_ratio < 1, false) AS cover_trigger
+FROM ({PORTFOLIO_ROWS_SQL}) AS p WHERE high_risk_flag = 1
+"""
+
+INCOME_BAND_RISK_SQL = f"""
+WITH b AS (
+  SELECT *, CASE WHEN income IS NULL THEN 'unknown' WHEN income < 25000 THEN 'under_25k'
+                 WHEN income < 50000 THEN '25k_50k' WHEN income < 100000 THEN '50k_100k'
+                 WHEN income < 1000000 THEN '100k_1m' ELSE '1m_plus' END AS income_band
+  FROM ({PORTFOLIO_ROWS_SQL}) AS p)
+SELECT income_band, count(*) AS rows, count(*) FILTER (WHERE high_risk_flag = 1) AS flagged,
+       count(*) FILTER (WHERE high_risk_flag = 1) / count(*) AS flagged_share,
+       sum(total_loan_amount) AS total_loan_amount
+FROM b GROUP BY income_band
+"""
+
+COLLATERAL_MIX_BY_TYPE_SQL = f"""
+WITH c AS ({REFINED_COLLATERALS_SQL})
+SELECT type, count(*) AS items, count(DISTINCT client_id) AS owners, sum(value) AS total_value,
+       avg(value) AS avg_value, max(value) AS max_value, sum(value) / (SELECT sum(value) FROM c) AS value_share
+FROM c GROUP BY type
+"""
+
+LOAN_STATUS_SPREAD_SQL = f"""
+SELECT client_id, count(DISTINCT status) AS loan_status_count,
+       count(*) FILTER (WHERE status = 0) AS status0_rows, count(*) FILTER (WHERE status = 1) AS status1_rows
+FROM ({REFINED_CREDITS_SQL}) AS c GROUP BY client_id
+"""
+
+BALANCE_OVER_AMOUNT_REPORT_SQL = f"""
+SELECT client_id, count(*) AS over_rows, sum(balance - amount) AS excess, max(balance / amount) AS worst_ratio
+FROM ({REFINED_CREDITS_SQL}) AS c WHERE balance > amount GROUP BY client_id
+"""
+
+MASKED_CLIENT_EXPORT_SQL = f"""
+SELECT client_id, age, gender, corporate, income, loan_count, sha256(name) AS name_hash,
+       sha256(address) AS address_hash,
+       CASE WHEN length(name) <= 1 THEN name ELSE substring(name, 1, 1) || repeat('*', length(name) - 1) END AS name_hint,
+       CASE WHEN length(address) <= 1 THEN address
+            ELSE substring(address, 1, 1) || repeat('*', length(address) - 1) END AS address_hint,
+       ingestion_date
+FROM ({REFINED_CLIENTS_SQL}) AS c
+"""
+
+_TRIM_SQL = "regexp_replace({x}, '^\\s+|\\s+$', '', 'g')"
+
+_BOOK_SQL = f"""
+loans AS ({LATEST_CREDIT_STATE_SQL}),
+clients AS ({LATEST_CLIENT_RECORDS_SQL}),
+per_client AS (
+  SELECT client_id, count(*) AS loans, sum(amount) AS total_amount, sum(balance) AS total_balance
+  FROM loans GROUP BY client_id),
+tagged AS (
+  SELECT p.*, c.corporate, c.address, c.name
+  FROM per_client AS p LEFT JOIN clients AS c ON CAST(p.client_id AS BIGINT) = c.client_id)
+"""
+
+EXPOSURE_BY_SEGMENT_SQL = f"""
+WITH {_BOOK_SQL},
+seg AS (
+  SELECT *, CASE WHEN corporate IS NULL OR {_TRIM_SQL.format(x='corporate')} = '' THEN 'Unknown'
+                 ELSE {_TRIM_SQL.format(x='corporate')} END AS segment FROM tagged)
+SELECT segment, count(DISTINCT client_id) AS borrowers, CAST(sum(loans) AS BIGINT) AS loans,
+       sum(total_amount) AS total_amount, sum(total_balance) AS total_balance
+FROM seg GROUP BY segment
+UNION ALL
+SELECT 'ALL', count(DISTINCT client_id), CAST(sum(loans) AS BIGINT), sum(total_amount), sum(total_balance) FROM seg
+"""
+
+EXPOSURE_BY_CITY_SQL = f"""
+WITH {_BOOK_SQL},
+c AS (
+  SELECT *, CASE WHEN address IS NULL OR strpos(address, ',') = 0
+                   OR {_TRIM_SQL.format(x="regexp_extract(address, ',([^,]*)$', 1)")} = '' THEN 'Unknown'
+                 ELSE {_TRIM_SQL.format(x="regexp_extract(address, ',([^,]*)$', 1)")} END AS city
+  FROM tagged)
+SELECT city, count(DISTINCT client_id) AS borrowers, CAST(sum(loans) AS BIGINT) AS loans,
+       sum(total_balance) AS total_balance
+FROM c GROUP BY city
+"""
+
+TOP_BORROWERS_BY_EXPOSURE_SQL = f"""
+WITH {_BOOK_SQL},
+b AS (SELECT client_id, COALESCE(total_balance, 0.0) AS total_balance, loans, name FROM tagged)
+SELECT CAST(row_number() OVER (ORDER BY total_balance DESC, client_id ASC) AS INTEGER) AS rank,
+       CAST(client_id AS INTEGER) AS client_id, name, total_balance, loans,
+       total_balance / (SELECT sum(total_balance) FROM b) AS share
+FROM b ORDER BY total_balance DESC, client_id ASC LIMIT 100
+"""
+
+EXPOSURE_CONCENTRATION_SQL = f"""
+WITH loans AS ({LATEST_CREDIT_STATE_SQL}),
+b AS (SELECT client_id, sum(balance) AS b FROM loans GROUP BY client_id),
+r AS (SELECT b, row_number() OVER (ORDER BY b DESC NULLS LAST, client_id ASC) AS rk FROM b)
+SELECT sum(b) AS total_balance, count(*) AS borrowers,
+       (SELECT sum(b) FROM r WHERE rk <= 1) / sum(b) AS top1_share,
+       (SELECT sum(b) FROM r WHERE rk <= 10) / sum(b) AS top10_share,
+       (SELECT sum(b) FROM r WHERE rk <= 100) / sum(b) AS top100_share,
+       sum(b * b) / (sum(b) * sum(b)) AS herfindahl
+FROM b
+"""
+
+LOAN_TO_VALUE_SQL = f"""
+WITH loans AS ({LATEST_CREDIT_STATE_SQL}),
+b AS (SELECT client_id, sum(balance) AS total_balance FROM loans GROUP BY client_id),
+v AS (SELECT client_id, sum(value) AS collateral_value FROM (SELECT DISTINCT * FROM collaterals) AS d GROUP BY client_id)
+SELECT b.client_id, total_balance, collateral_value, total_balance / NULLIF(collateral_value, 0) AS ltv,
+       (total_balance / NULLIF(collateral_value, 0)) IS NULL OR total_balance / NULLIF(collateral_value, 0) > 1 AS uncovered
+FROM b LEFT JOIN v ON b.client_id = v.client_id
+"""

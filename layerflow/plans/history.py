@@ -251,3 +251,80 @@ def combined_loan_book(spark: SparkSession, source_dir: str) -> DataFrame:
     return combined_loan_book_frame(
         read_source(spark, source_dir, "credits"), read_source(spark, source_dir, "credit_feed")
     )
+
+
+# Reference SQL (DuckDB) over the raw sources, used to test these plans.
+def _latest_sql(source: str, key: str, order: list[str]) -> str:
+    ordering = ", ".join(f"{c} DESC NULLS LAST" for c in order)
+    return f"SELECT * EXCLUDE (_rn) FROM (SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY {ordering}) AS _rn FROM {source}) AS s WHERE _rn = 1"
+
+
+# Full tie-break order: the declared order, then the remaining columns in table order.
+_CLIENT_TIES = CLIENT_ORDER + ["name", "age", "gender", "corporate"]
+_CREDIT_TIES = CREDIT_ORDER + ["client_id", "amount"]
+
+LATEST_CLIENT_RECORDS_SQL = f"""
+SELECT client_id, name, age, gender, address, corporate, income, loan_count, ingestion_date
+FROM ({_latest_sql('borrowers', 'client_id', _CLIENT_TIES)}) AS l
+"""
+
+UPSERT_CLIENTS_SQL = LATEST_CLIENT_RECORDS_SQL
+
+LATEST_CREDIT_STATE_SQL = f"""
+SELECT credit_id, client_id, amount, balance, status, ingestion_date
+FROM ({_latest_sql('credits', 'credit_id', _CREDIT_TIES)}) AS l
+"""
+
+PORTFOLIO_DELTA_SQL = f"""
+WITH b AS ({_latest_sql("(SELECT * FROM credits WHERE ingestion_date < TIMESTAMPTZ '2026-10-16 00:00:00+00')", 'credit_id', _CREDIT_TIES)}),
+a AS ({_latest_sql('credits', 'credit_id', _CREDIT_TIES)}),
+bs AS (SELECT client_id, sum(balance) AS s FROM b GROUP BY client_id),
+xs AS (SELECT a.client_id, sum(a.balance) AS s, count(*) FILTER (WHERE b.credit_id IS NULL) AS n
+       FROM a LEFT JOIN b ON a.credit_id = b.credit_id GROUP BY a.client_id)
+SELECT COALESCE(xs.client_id, bs.client_id) AS client_id, COALESCE(bs.s, 0.0) AS balance_before,
+       COALESCE(xs.s, 0.0) AS balance_after, COALESCE(xs.s, 0.0) - COALESCE(bs.s, 0.0) AS change,
+       CAST(COALESCE(xs.n, 0) AS BIGINT) AS new_loans
+FROM xs FULL JOIN bs ON xs.client_id = bs.client_id
+"""
+
+DAILY_EXPOSURE_SNAPSHOT_SQL = """
+WITH days AS (
+  SELECT CAST(d AS DATE) AS day FROM range(DATE '2026-10-01', DATE '2026-10-31', INTERVAL 1 DAY) AS t(d)),
+r AS (SELECT *, CAST(timezone('UTC', ingestion_date) AS DATE) AS load_day FROM credits),
+book AS (
+  SELECT days.day, r.client_id, r.balance,
+         row_number() OVER (PARTITION BY days.day, r.credit_id ORDER BY r.ingestion_date DESC NULLS LAST,
+           r.balance DESC NULLS LAST, r.status DESC NULLS LAST, r.client_id DESC NULLS LAST,
+           r.amount DESC NULLS LAST) AS rn
+  FROM days JOIN r ON r.load_day <= days.day)
+SELECT day, count(*) AS loans, count(DISTINCT client_id) AS borrowers, sum(balance) AS total_balance
+FROM book WHERE rn = 1 GROUP BY day
+"""
+
+
+def _feed_sql() -> str:
+    from layerflow.plans.layers import _round2_sql, _text_int_sql
+
+    return f"""
+SELECT {_text_int_sql('credit_id')} AS credit_id, {_text_int_sql('client_id')} AS client_id,
+       {_round2_sql('TRY_CAST(trim(amount) AS DOUBLE)')} AS amount,
+       {_round2_sql('TRY_CAST(trim(balance) AS DOUBLE)')} AS balance,
+       {_text_int_sql('status')} AS status, ingestion_date
+FROM credit_feed
+"""
+
+
+COMBINED_LOAN_BOOK_SQL = f"""
+WITH core AS (
+  SELECT client_id, count(*) AS n, sum(balance) AS s
+  FROM ({_latest_sql('credits', 'credit_id', _CREDIT_TIES)}) AS c GROUP BY client_id),
+feed AS (
+  SELECT client_id, count(*) AS n, sum(balance) AS s
+  FROM ({_latest_sql(f"(SELECT * FROM ({_feed_sql()}) AS p WHERE credit_id IS NOT NULL AND client_id IS NOT NULL)", 'credit_id', ['ingestion_date', 'balance', 'client_id', 'amount', 'status'])}) AS f
+  GROUP BY client_id)
+SELECT CAST(COALESCE(core.client_id, feed.client_id) AS INTEGER) AS client_id,
+       CAST(COALESCE(core.n, 0) AS BIGINT) AS core_loans, CAST(COALESCE(feed.n, 0) AS BIGINT) AS feed_loans,
+       COALESCE(core.s, 0.0) AS core_balance, COALESCE(feed.s, 0.0) AS feed_balance,
+       COALESCE(core.s, 0.0) + COALESCE(feed.s, 0.0) AS total_balance
+FROM core FULL JOIN feed ON core.client_id = feed.client_id
+"""

@@ -127,3 +127,95 @@ def refined_frame(name: str, parsed: DataFrame) -> DataFrame:
     from layerflow.plans.jobs import apply_steps
 
     return apply_steps(parsed, REFINED_STEPS[name])
+
+
+# Reference SQL (DuckDB) over the raw sources registered as views under their
+# names, used to test the layer plans.  The as-of time is the one the ready-made
+# table jobs stamp.  Rounding goes through decimal text, which rounds ties away
+# from zero on the printed value, as Spark's ``round`` does.
+AS_OF_SQL = "TIMESTAMPTZ '2026-10-31 00:00:00+00'"
+AS_OF_PARTS_SQL = "CAST(2026 AS INTEGER) AS year, CAST(10 AS INTEGER) AS month, CAST(31 AS INTEGER) AS day"
+
+
+def _int_sql(column: str) -> str:
+    return f"TRY_CAST(trunc({column}) AS INTEGER)"
+
+
+def _round2_sql(expr: str) -> str:
+    return (
+        f"CASE WHEN isnan({expr}) OR isinf({expr}) THEN {expr} "
+        f"ELSE CAST(ROUND(CAST(CAST({expr} AS VARCHAR) AS DECIMAL(38,10)), 2) AS DOUBLE) END"
+    )
+
+
+def _text_int_sql(column: str) -> str:
+    t = f"trim({column})"
+    return (
+        f"CASE WHEN regexp_matches({t}, '^[+-]?[0-9]*\\.[0-9]*$') "
+        f"THEN TRY_CAST(regexp_extract({t}, '^([+-]?)', 1) || "
+        f"COALESCE(NULLIF(regexp_extract({t}, '^[+-]?([0-9]*)', 1), ''), '0') AS INTEGER) "
+        f"WHEN regexp_matches({t}, '^[+-]?[0-9]+$') THEN TRY_CAST({t} AS INTEGER) END"
+    )
+
+
+PARSED_CLIENTS_SQL = f"""
+SELECT {_int_sql('client_id')} AS client_id, name, {_int_sql('age')} AS age, {_int_sql('gender')} AS gender,
+       address, corporate, {_int_sql('income')} AS income, {_int_sql('loan_count')} AS loan_count,
+       {AS_OF_SQL} AS ingestion_date, sha256(name) AS name_masked, sha256(address) AS address_masked,
+       {AS_OF_PARTS_SQL}
+FROM borrowers
+"""
+
+PARSED_COLLATERALS_SQL = f"""
+SELECT {_int_sql('collateral_id')} AS collateral_id, {_int_sql('client_id')} AS client_id,
+       CASE type WHEN 'Mortgage Registration' THEN 'mortgage_registration'
+                 WHEN 'Lombard Loans' THEN 'lombard_loans'
+                 WHEN 'Company Equipment' THEN 'company_equipment'
+                 WHEN 'Cash Savings/Deposits' THEN 'cash_savings/deposits'
+                 ELSE 'Unknown' END AS type,
+       value, {AS_OF_SQL} AS ingestion_date, {AS_OF_PARTS_SQL}
+FROM collaterals
+"""
+
+PARSED_CREDITS_SQL = f"""
+SELECT {_int_sql('credit_id')} AS credit_id, {_int_sql('client_id')} AS client_id,
+       {_round2_sql('amount')} AS amount, {_round2_sql('balance')} AS balance, {_int_sql('status')} AS status,
+       {AS_OF_SQL} AS ingestion_date, {AS_OF_PARTS_SQL}
+FROM credits
+"""
+
+PARSED_MARKET_SQL = f"""
+SELECT {_int_sql('market_id')} AS market_id, symbol, {_round2_sql('price')} AS price,
+       {_round2_sql('change_pct')} AS change_pct, {AS_OF_SQL} AS ingestion_date, {AS_OF_PARTS_SQL}
+FROM market_ticks
+"""
+
+PARSED_CREDIT_FEED_SQL = f"""
+SELECT {_text_int_sql('credit_id')} AS credit_id, {_text_int_sql('client_id')} AS client_id,
+       {_round2_sql('TRY_CAST(trim(amount) AS DOUBLE)')} AS amount,
+       {_round2_sql('TRY_CAST(trim(balance) AS DOUBLE)')} AS balance,
+       {_text_int_sql('status')} AS status, {AS_OF_SQL} AS ingestion_date, {AS_OF_PARTS_SQL}
+FROM credit_feed
+"""
+
+REFINED_CLIENTS_SQL = f"""
+SELECT * FROM ({PARSED_CLIENTS_SQL}) AS p
+WHERE client_id IS NOT NULL AND name IS NOT NULL AND name <> '' AND address <> ''
+  AND gender IN (0, 1) AND corporate IN ('Retail', 'SME', 'Corporate', 'Other')
+"""
+
+REFINED_COLLATERALS_SQL = f"""
+SELECT * FROM ({PARSED_COLLATERALS_SQL}) AS p
+WHERE collateral_id IS NOT NULL AND client_id IS NOT NULL
+  AND type IN ('mortgage_registration', 'lombard_loans', 'company_equipment', 'cash_savings/deposits')
+"""
+
+REFINED_CREDITS_SQL = f"""
+SELECT * FROM ({PARSED_CREDITS_SQL}) AS p
+WHERE credit_id IS NOT NULL AND client_id IS NOT NULL AND status IN (0, 1)
+"""
+
+REFINED_MARKET_SQL = f"""
+SELECT * FROM ({PARSED_MARKET_SQL}) AS p
+WHERE market_id IS NOT NULL AND symbol IS NOT NULL AND symbol <> ''
+"""

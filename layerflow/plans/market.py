@@ -140,3 +140,44 @@ def daily_borrowers_frame(credits: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 def approx_daily_borrowers(spark: SparkSession, source_dir: str) -> DataFrame:
     return daily_borrowers_frame(read_source(spark, source_dir, "credits"))
+
+
+# Reference SQL (DuckDB) over the raw quotes, used to test these plans.
+_CLEAN_QUOTES_SQL = """
+SELECT market_id, upper(regexp_replace(symbol, '^\\s+|\\s+$', '', 'g')) AS symbol, price, change_pct,
+       CAST(timezone('UTC', ingestion_date) AS DATE) AS day
+FROM (SELECT DISTINCT * FROM market_ticks) AS d
+WHERE symbol IS NOT NULL AND upper(regexp_replace(symbol, '^\\s+|\\s+$', '', 'g')) <> ''
+"""
+
+MARKET_DAILY_STATS_SQL = f"""
+SELECT symbol, day, count(*) AS quotes, avg(price) AS avg_price, min(price) AS min_price, max(price) AS max_price,
+       max(price) - min(price) AS price_range
+FROM ({_CLEAN_QUOTES_SQL}) AS q WHERE price IS NOT NULL GROUP BY symbol, day
+"""
+
+MARKET_CHANGE_VOLATILITY_SQL = f"""
+SELECT symbol, count(c) AS quotes, avg(c) AS mean_change, stddev_samp(c) AS stddev_change,
+       count(*) FILTER (WHERE c < -20 OR c > 20) AS extreme_changes
+FROM (SELECT symbol, CASE WHEN NOT isnan(change_pct) THEN change_pct END AS c FROM ({_CLEAN_QUOTES_SQL}) AS q) AS u
+GROUP BY symbol
+"""
+
+MARKET_TOP_MOVERS_SQL = f"""
+SELECT day, CAST(rk AS INTEGER) AS rank, symbol, mean_change, quotes FROM (
+  SELECT day, symbol, mean_change, quotes,
+         row_number() OVER (PARTITION BY day ORDER BY mean_change DESC, symbol ASC) AS rk
+  FROM (SELECT day, symbol, avg(change_pct) AS mean_change, count(*) AS quotes
+        FROM ({_CLEAN_QUOTES_SQL}) AS q WHERE change_pct IS NOT NULL AND NOT isnan(change_pct)
+        GROUP BY day, symbol HAVING count(*) >= 3) AS g) AS r
+WHERE rk <= 5
+"""
+
+MARKET_ROLLING_PRICE_SQL = f"""
+WITH d AS (SELECT symbol, day, avg(price) AS avg_price FROM ({_CLEAN_QUOTES_SQL}) AS q
+           WHERE price IS NOT NULL GROUP BY symbol, day)
+SELECT a.symbol, a.day, a.avg_price, avg(b.avg_price) AS rolling_avg_price,
+       CAST(count(*) AS INTEGER) AS days_in_window
+FROM d AS a JOIN d AS b ON a.symbol = b.symbol AND b.day BETWEEN a.day - 6 AND a.day
+GROUP BY a.symbol, a.day, a.avg_price
+"""

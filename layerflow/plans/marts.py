@@ -18,6 +18,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from layerflow.operators.columns import retain_columns
+from layerflow.plans.layers import (
+    AS_OF_PARTS_SQL,
+    AS_OF_SQL,
+    REFINED_CLIENTS_SQL,
+    REFINED_COLLATERALS_SQL,
+    REFINED_CREDITS_SQL,
+    REFINED_MARKET_SQL,
+)
 
 CLIENT_SUMMARY_COLUMNS = [
     "client_id", "name", "total_loans", "average_loan_count", "debt_to_income_ratio", "high_risk_flag",
@@ -208,3 +216,67 @@ def credit_portfolio(
     """Exposure, collateral cover, debt ratio and risk flag per borrower with credits."""
     rows = credit_portfolio_rows(credits, client, collaterals, debt_threshold, cover_threshold)
     return retain_columns(rows, CREDIT_PORTFOLIO_COLUMNS)
+
+
+# Reference SQL (DuckDB) over the raw sources, used to test the curated plans.
+
+CLIENT_SUMMARY_SQL = f"""
+WITH g AS (
+  SELECT client_id, name, income, CAST(sum(loan_count) AS BIGINT) AS total_loans,
+         avg(loan_count) AS average_loan_count
+  FROM ({REFINED_CLIENTS_SQL}) AS c GROUP BY client_id, name, income)
+SELECT client_id, name, total_loans, average_loan_count,
+       total_loans / NULLIF(income, 0) AS debt_to_income_ratio,
+       CASE WHEN total_loans / NULLIF(income, 0) > 1 THEN 1 ELSE 0 END AS high_risk_flag,
+       {AS_OF_SQL} AS ingestion_date, {AS_OF_PARTS_SQL}
+FROM g
+"""
+
+COLLATERALS_SUMMARY_SQL = f"""
+WITH g AS (
+  SELECT client_id, sum(value) AS total_collateral_value, count(DISTINCT type) AS num_collateral_types
+  FROM ({REFINED_COLLATERALS_SQL}) AS c GROUP BY client_id)
+SELECT client_id, total_collateral_value, num_collateral_types,
+       num_collateral_types / NULLIF(total_collateral_value, 0) AS collateral_diversification_index,
+       {AS_OF_SQL} AS ingestion_date, {AS_OF_PARTS_SQL}
+FROM g
+"""
+
+CREDITS_SUMMARY_SQL = f"""
+SELECT client_id, sum(amount) AS total_amount, avg(amount) AS average_payment,
+       CAST(sum(amount) > 10000 AS INTEGER) AS default_flag,
+       {AS_OF_SQL} AS ingestion_date, {AS_OF_PARTS_SQL}
+FROM ({REFINED_CREDITS_SQL}) AS c GROUP BY client_id
+"""
+
+MARKET_INSIGHTS_SQL = f"""
+SELECT symbol, avg(price) AS avg_price, max(price) AS max_price, min(price) AS min_price,
+       avg(change_pct) AS avg_change_pct, max(price) - min(price) AS volatility_index,
+       {AS_OF_SQL} AS ingestion_date, {AS_OF_PARTS_SQL}
+FROM ({REFINED_MARKET_SQL}) AS m GROUP BY symbol
+"""
+
+PORTFOLIO_ROWS_SQL = f"""
+WITH e AS (
+  SELECT client_id, sum(amount) AS total_loan_amount, avg(amount) AS average_loan_amount,
+         max(amount) AS max_loan_amount, sum(balance) AS total_balance
+  FROM ({REFINED_CREDITS_SQL}) AS cr GROUP BY client_id),
+v AS (
+  SELECT client_id, sum(value) AS total_collateral_value, count(DISTINCT type) AS collateral_diversification_index
+  FROM ({REFINED_COLLATERALS_SQL}) AS co GROUP BY client_id),
+j AS (
+  SELECT e.*, c.name, c.income, v.total_collateral_value, v.collateral_diversification_index,
+         e.total_loan_amount / NULLIF(c.income, 0) AS debt_to_income_ratio,
+         v.total_collateral_value / NULLIF(e.total_balance, 0) AS collateral_coverage_ratio
+  FROM e LEFT JOIN ({REFINED_CLIENTS_SQL}) AS c ON e.client_id = c.client_id
+         LEFT JOIN v ON e.client_id = v.client_id)
+SELECT *, CASE WHEN debt_to_income_ratio > 0.5 OR collateral_coverage_ratio < 1 THEN 1 ELSE 0 END AS high_risk_flag
+FROM j
+"""
+
+CREDIT_PORTFOLIO_SQL = f"""
+SELECT client_id, name, total_loan_amount, total_balance, average_loan_amount, max_loan_amount,
+       total_collateral_value, collateral_diversification_index, debt_to_income_ratio,
+       collateral_coverage_ratio, high_risk_flag, {AS_OF_SQL} AS ingestion_date, {AS_OF_PARTS_SQL}
+FROM ({PORTFOLIO_ROWS_SQL}) AS p
+"""

@@ -79,3 +79,50 @@ def daily_partition_load(spark: SparkSession, source_dir: str, day: _dt.date = D
     rules = load_rules(read_source(spark, source_dir, RULES_TABLE)).get("parsed_credits", [])
     path = new_run_dir(spark, "parsed_credits")
     return load_credit_day(spark, read_source(spark, source_dir, "credits"), path, day, rules)
+
+
+# Reference SQL (DuckDB) over the raw sources, used to test these jobs.
+RENAME_COLUMNS_SQL = """
+SELECT credit_id, client_id, amount AS loan_amount, balance AS outstanding, status, ingestion_date FROM credits
+"""
+
+MASK_PARTIAL_SQL = """
+SELECT *,
+       CASE WHEN length(name) <= 1 THEN name ELSE substring(name, 1, 1) || repeat('*', length(name) - 1) END AS name_masked,
+       CASE WHEN length(address) <= 1 THEN address
+            ELSE substring(address, 1, 1) || repeat('*', length(address) - 1) END AS address_masked
+FROM borrowers
+"""
+
+DROP_COLUMNS_SQL = "SELECT client_id, age, gender, corporate, income, loan_count, ingestion_date FROM borrowers"
+
+CAST_COLUMNS_SQL = """
+SELECT credit_id, CAST(client_id AS BIGINT) AS client_id,
+       TRY_CAST(ROUND(CAST(CAST(amount AS VARCHAR) AS DECIMAL(38,10)), 2) AS DECIMAL(18,2)) AS amount,
+       balance, CAST(status AS VARCHAR) AS status, CAST(timezone('UTC', ingestion_date) AS DATE) AS ingestion_date
+FROM credits
+"""
+
+FILTER_POSITIVE_SQL = "SELECT * FROM credits WHERE amount > 0 AND balance > 0"
+
+FILTER_WITHIN_REFERENCE_SQL = "SELECT * FROM credits WHERE balance <= amount"
+
+_UTC_PARTS_SQL = """CAST(year(timezone('UTC', ingestion_date)) AS INTEGER) AS year,
+       CAST(month(timezone('UTC', ingestion_date)) AS INTEGER) AS month,
+       CAST(day(timezone('UTC', ingestion_date)) AS INTEGER) AS day"""
+
+PARTITIONED_ROUND_TRIP_SQL = f"SELECT *, {_UTC_PARTS_SQL} FROM market_ticks"
+
+
+def _daily_load_sql() -> str:
+    from layerflow.plans.layers import _int_sql, _round2_sql
+
+    return f"""
+SELECT {_int_sql('credit_id')} AS credit_id, {_int_sql('client_id')} AS client_id,
+       {_round2_sql('amount')} AS amount, {_round2_sql('balance')} AS balance, {_int_sql('status')} AS status,
+       ingestion_date, {_UTC_PARTS_SQL}
+FROM credits WHERE CAST(timezone('UTC', ingestion_date) AS DATE) = DATE '2026-10-15'
+"""
+
+
+DAILY_PARTITION_LOAD_SQL = _daily_load_sql()
