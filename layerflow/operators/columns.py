@@ -179,8 +179,8 @@ def retain_columns(df: DataFrame, columns: Sequence[str] | None, strict: bool =
     return df.select(*names)
 
 
-def drop_columns(df: DataFrame, columns: Iterable[str] | str) -> DataFrame:
-    """Drop columns by exact name; names that are not columns are ignored."""
+def drop_columns(df: DataFrame, columns: Iterable[str] | str | None = None) -> DataFrame:
+    """Drop columns by exact name; names that are not columns are ignored, none drops nothing."""
     present = set(df.columns)
     return df.drop(*[n for n in as_names(columns) if n in present])
 
