@@ -125,9 +125,8 @@ def test_filters(spark):
     with pytest.raises(ValueError):
         filters.filter_not_null(df, "nope")
     once = filters.filter_positive(df, ["x", "y"])
-    assert sorted(map(tuple, once.collect()), key=str) == sorted(
-        map(tuple, filters.filter_positive(once, ["x", "y"]).collect()), key=str
-    )
+    twice = filters.filter_positive(once, ["x", "y"])
+    assert sorted(repr(tuple(r)) for r in once.collect()) == sorted(repr(tuple(r)) for r in twice.collect())
 
 
 def test_text_number_allow_list_never_raises(spark):
