@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -211,32 +212,53 @@ def refresh(
     tables: Sequence[str] = tuple(REFRESH_ORDER),
     as_of: _dt.datetime | None = DEFAULT_AS_OF,
     rules: Mapping[str, Sequence[Rule]] | None = None,
+    parallelism: int = 8,
 ) -> list[dict]:
     """Build ``tables`` in dependency order and return every report row.
 
-    A table is built only after its inputs passed their post-write check.  A
-    table whose check fails keeps its previous output and its dependants are
-    skipped; once every other table has run, the first failure is raised with
-    the whole report attached.
+    A table is built only after its inputs passed their post-write check.
+    Tables whose inputs are all ready run as concurrent Spark jobs (up to
+    ``parallelism`` at once), so the four parsed tables, then the refined ones,
+    then the curated ones share the cluster instead of queueing.  A table whose
+    check fails keeps its previous output and its dependants are skipped; once
+    every other table has run, the first failure (in table order) is raised
+    with the whole report attached.  The report is in table order.
     """
     if rules is None:
         rules = load_rules(read_source(spark, source_dir, RULES_TABLE))
-    report: list[dict] = []
+    pending = list(tables)
+    reports: dict[str, list[dict]] = {}
+    errors: dict[str, QualityGateError] = {}
+    done: set[str] = set()
     failed: set[str] = set()
-    first_error: QualityGateError | None = None
-    for name in tables:
-        if any(i in failed for i in LAYER_TABLES[name].inputs):
-            failed.add(name)
-            continue
+
+    def build(name: str) -> tuple[str, list[dict], QualityGateError | None]:
         try:
             rows, _ = run_table(spark, name, source_dir=source_dir, warehouse=warehouse, rules=rules, as_of=as_of)
-            report.extend(rows)
+            return name, rows, None
         except QualityGateError as exc:
-            report.extend(exc.report)
-            failed.add(name)
-            first_error = first_error or exc
-    if first_error is not None:
-        raise QualityGateError(str(first_error), report)
+            return name, exc.report, exc
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        while pending:
+            blocked = [n for n in pending if any(i in failed for i in LAYER_TABLES[n].inputs)]
+            failed.update(blocked)
+            pending = [n for n in pending if n not in blocked]
+            wave = [n for n in pending if all(i not in pending for i in LAYER_TABLES[n].inputs)]
+            if not wave:
+                break
+            for name, rows, error in pool.map(build, wave):
+                reports[name] = rows
+                if error is None:
+                    done.add(name)
+                else:
+                    errors[name] = error
+                    failed.add(name)
+            pending = [n for n in pending if n not in wave]
+    report = [row for name in tables for row in reports.get(name, [])]
+    first = next((errors[n] for n in tables if n in errors), None)
+    if first is not None:
+        raise QualityGateError(str(first), report)
     return report
 
 
