@@ -92,11 +92,16 @@ def rules_from_dicts(items: Iterable[dict]) -> list[Rule]:
 
 
 def count_violations(
-    df: DataFrame | None, table_name: str, rules: Sequence[Rule], stage: str = PRE_WRITE
+    df: DataFrame | None,
+    table_name: str,
+    rules: Sequence[Rule],
+    stage: str = PRE_WRITE,
+    allow_empty: bool = False,
 ) -> list[dict]:
     """Count each rule's bad rows and the table's rows in one aggregate action.
 
-    Raises :class:`EmptyTableError` for a missing or empty table, even with no rules.
+    Raises :class:`EmptyTableError` for a missing or empty table, even with no
+    rules, unless ``allow_empty`` (a micro-batch may be empty).
     """
     if df is None:
         raise EmptyTableError(f"{table_name}: no table to check")
@@ -109,7 +114,7 @@ def count_violations(
     finally:
         spark.catalog.dropTempView(table_name)
     total = int(counts["total_rows"])
-    if total == 0:
+    if total == 0 and not allow_empty:
         raise EmptyTableError(f"{table_name}: the table is empty ({stage})")
     report = []
     for i, rule in enumerate(rules):

@@ -56,11 +56,11 @@ def pick(seed: int, column: str, values: list[str]) -> Column:
 
 def generate_clients(
     spark: SparkSession, rows: int = 200, seed: int = DEFAULT_SEED, as_of: _dt.datetime | None = None,
-    segments: list[str] | None = None,
+    segments: list[str] | None = None, partitions: int | None = None,
 ) -> DataFrame:
     """Clients ``0 .. rows-1`` with random names, ages, segments, incomes and loan counts."""
     cities = F.array(*[F.lit(c) for c in CITIES])
-    return spark.range(rows).select(
+    return spark.range(0, rows, 1, partitions).select(
         F.col("id").alias("client_id"),
         F.concat(pick(seed, "first_name", FIRST_NAMES), F.lit(" "), pick(seed, "surname", SURNAMES)).alias("name"),
         uniform_int(seed, "age", 20, 69).alias("age"),
@@ -75,10 +75,10 @@ def generate_clients(
 
 def generate_collaterals(
     spark: SparkSession, rows: int = 500, client_ids: int = 1000, seed: int = DEFAULT_SEED,
-    as_of: _dt.datetime | None = None,
+    as_of: _dt.datetime | None = None, partitions: int | None = None,
 ) -> DataFrame:
     """Collaterals ``0 .. rows-1`` with uniform owners, types and values."""
-    return spark.range(rows).select(
+    return spark.range(0, rows, 1, partitions).select(
         F.col("id").alias("collateral_id"),
         uniform_int(seed, "client_id", 0, client_ids - 1).alias("client_id"),
         pick(seed, "type", COLLATERAL_LABELS).alias("type"),
@@ -89,10 +89,10 @@ def generate_collaterals(
 
 def generate_credits(
     spark: SparkSession, rows: int = 1000, client_ids: int = 1000, seed: int = DEFAULT_SEED,
-    as_of: _dt.datetime | None = None,
+    as_of: _dt.datetime | None = None, partitions: int | None = None,
 ) -> DataFrame:
     """Credits ``0 .. rows-1``; owner, amount, balance and status drawn independently."""
-    return spark.range(rows).select(
+    return spark.range(0, rows, 1, partitions).select(
         F.col("id").alias("credit_id"),
         uniform_int(seed, "client_id", 0, client_ids - 1).alias("client_id"),
         uniform_money(seed, "amount", 1000, 21000).alias("amount"),
@@ -103,10 +103,11 @@ def generate_credits(
 
 
 def generate_market(
-    spark: SparkSession, rows: int = 200, seed: int = DEFAULT_SEED, as_of: _dt.datetime | None = None
+    spark: SparkSession, rows: int = 200, seed: int = DEFAULT_SEED, as_of: _dt.datetime | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Quotes ``0 .. rows-1``; the symbol is the id as text, so every symbol is distinct."""
-    return spark.range(rows).select(
+    return spark.range(0, rows, 1, partitions).select(
         F.col("id").alias("market_id"),
         F.col("id").cast("string").alias("symbol"),
         uniform_money(seed, "price", 10, 510).alias("price"),
