@@ -296,9 +296,13 @@ def concentration_frame(credits: DataFrame) -> DataFrame:
         "r", F.row_number().over(ranking)
     )
 
-    def top_sum(k: int) -> Column:
-        return top.agg(F.sum(F.when(F.col("r") <= k, F.col("b")))).scalar()
-
+    tops = top.agg(
+        F.struct(
+            F.sum(F.when(F.col("r") <= 1, F.col("b"))).alias("t1"),
+            F.sum(F.when(F.col("r") <= 10, F.col("b"))).alias("t10"),
+            F.sum(F.col("b")).alias("t100"),
+        )
+    ).scalar()
     totals = balances.agg(
         F.sum("b").alias("total_balance"),
         F.count_distinct("client_id").alias("borrowers"),
@@ -307,9 +311,9 @@ def concentration_frame(credits: DataFrame) -> DataFrame:
     total = F.col("total_balance")
     return totals.select(
         "total_balance", "borrowers",
-        F.try_divide(top_sum(1), total).alias("top1_share"),
-        F.try_divide(top_sum(10), total).alias("top10_share"),
-        F.try_divide(top_sum(100), total).alias("top100_share"),
+        F.try_divide(tops.getField("t1"), total).alias("top1_share"),
+        F.try_divide(tops.getField("t10"), total).alias("top10_share"),
+        F.try_divide(tops.getField("t100"), total).alias("top100_share"),
         F.try_divide(F.col("_sq"), total * total).alias("herfindahl"),
     )
 

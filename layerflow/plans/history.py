@@ -164,11 +164,13 @@ def daily_exposure_frame(
     )
     by_loan = Window.partitionBy("credit_id").orderBy("_day")
     live = daily.withColumn("_until", F.lead("_day").over(by_loan))
-    starts = live.select("client_id", F.col("_day").alias("d"), F.lit(1).alias("n"), F.col("balance").alias("b"))
-    ends = live.where(F.col("_until").isNotNull()).select(
-        "client_id", F.col("_until").alias("d"), F.lit(-1).alias("n"), (-F.col("balance")).alias("b")
+    start = F.struct(F.col("_day").alias("d"), F.lit(1).alias("n"), F.col("balance").alias("b"))
+    end = F.struct(F.col("_until").alias("d"), F.lit(-1).alias("n"), (-F.col("balance")).alias("b"))
+    events = (
+        live.select("client_id", F.explode(F.array(start, end)).alias("e"))
+        .select("client_id", "e.*")
+        .where(F.col("d").isNotNull())
     )
-    events = starts.unionByName(ends)
     # Per client and day: change in live loans; then the days a client enters or leaves.
     per_client_day = events.groupBy("client_id", "d").agg(F.sum("n").alias("n"))
     by_client = Window.partitionBy("client_id").orderBy("d").rowsBetween(Window.unboundedPreceding, 0)

@@ -18,9 +18,14 @@ from layerflow.sources.schemas import read_source
 
 
 def clean_quotes(market: DataFrame) -> DataFrame:
-    """Unique quotes with a normal symbol and a UTC load day."""
+    """Unique quotes with a normal symbol and a UTC load day.
+
+    Rows sharing a ``market_id`` are re-deliveries of the same quote, so a
+    whole-row ``distinct`` keeps one of each; it plans as a hash aggregate,
+    combined map-side.
+    """
     return (
-        market.dropDuplicates(["market_id"])
+        market.distinct()
         .withColumn("symbol", normal_symbol(F.col("symbol")))
         .where(F.col("symbol").isNotNull() & (F.col("symbol") != ""))
         .withColumn("day", utc_date(F.col("ingestion_date")))
