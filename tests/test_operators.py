@@ -132,3 +132,19 @@ def test_filters(spark):
 def test_text_number_allow_list_never_raises(spark):
     df = one_column(spark, ["0", "1", "a", None], "g string")
     assert [r.g for r in filters.filter_allowed_values(df, g=[0, 1]).collect()] == ["0", "1"]
+
+
+def test_same_results_with_ansi_off(spark):
+    texts = ["10.1", "abc", "3000000000", "+7", ".", None]
+    df = one_column(spark, texts, "s string")
+    before = [r.s for r in columns.parse_int(df, "s").collect()]
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        after = [r.s for r in columns.parse_int(df, "s").collect()]
+        nums = one_column(spark, [float("nan"), 1e10, -10.9], "x double")
+        assert [r.x for r in columns.parse_int(nums, "x").collect()] == [None, None, -10]
+        casts = columns.cast_columns(df, {"s": "double"}).collect()
+        assert [r.s for r in casts][:3] == [10.1, None, 3e9]
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", "true")
+    assert before == after == [10, None, None, 7, 0, None]
