@@ -277,8 +277,8 @@ MARKET_PARTITIONED_SCAN_SQL = MARKET_WITH_DATE_PARTS_SQL
 CREDITS_PARQUET_COPY_SQL = SCAN_CREDITS_SQL
 
 FEED_KEYS_AS_INT_SQL = f"""
-SELECT {layers._text_int_sql('credit_id')} AS credit_id, {layers._text_int_sql('client_id')} AS client_id,
-       amount, balance, {layers._text_int_sql('status')} AS status, ingestion_date
+SELECT {layers.sql_text_int('credit_id')} AS credit_id, {layers.sql_text_int('client_id')} AS client_id,
+       amount, balance, {layers.sql_text_int('status')} AS status, ingestion_date
 FROM credit_feed
 """
 FEED_AMOUNTS_AS_DOUBLE_SQL = """
@@ -295,7 +295,7 @@ SELECT collateral_id, client_id,
 FROM collaterals
 """
 CREDIT_AMOUNTS_ROUNDED_SQL = f"""
-SELECT credit_id, client_id, {layers._round2_sql('amount')} AS amount, {layers._round2_sql('balance')} AS balance,
+SELECT credit_id, client_id, {layers.sql_round2('amount')} AS amount, {layers.sql_round2('balance')} AS balance,
        status, ingestion_date
 FROM credits
 """

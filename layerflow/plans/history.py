@@ -305,13 +305,13 @@ FROM book WHERE rn = 1 GROUP BY day
 
 
 def _feed_sql() -> str:
-    from layerflow.plans.layers import _round2_sql, _text_int_sql
+    from layerflow.plans.layers import sql_round2, sql_text_int
 
     return f"""
-SELECT {_text_int_sql('credit_id')} AS credit_id, {_text_int_sql('client_id')} AS client_id,
-       {_round2_sql('TRY_CAST(trim(amount) AS DOUBLE)')} AS amount,
-       {_round2_sql('TRY_CAST(trim(balance) AS DOUBLE)')} AS balance,
-       {_text_int_sql('status')} AS status, ingestion_date
+SELECT {sql_text_int('credit_id')} AS credit_id, {sql_text_int('client_id')} AS client_id,
+       {sql_round2('TRY_CAST(trim(amount) AS DOUBLE)')} AS amount,
+       {sql_round2('TRY_CAST(trim(balance) AS DOUBLE)')} AS balance,
+       {sql_text_int('status')} AS status, ingestion_date
 FROM credit_feed
 """
 

@@ -137,18 +137,18 @@ AS_OF_SQL = "TIMESTAMPTZ '2026-10-31 00:00:00+00'"
 AS_OF_PARTS_SQL = "CAST(2026 AS INTEGER) AS year, CAST(10 AS INTEGER) AS month, CAST(31 AS INTEGER) AS day"
 
 
-def _int_sql(column: str) -> str:
+def sql_int(column: str) -> str:
     return f"TRY_CAST(trunc({column}) AS INTEGER)"
 
 
-def _round2_sql(expr: str) -> str:
+def sql_round2(expr: str) -> str:
     return (
         f"CASE WHEN isnan({expr}) OR isinf({expr}) THEN {expr} "
         f"ELSE CAST(ROUND(CAST(CAST({expr} AS VARCHAR) AS DECIMAL(38,10)), 2) AS DOUBLE) END"
     )
 
 
-def _text_int_sql(column: str) -> str:
+def sql_text_int(column: str) -> str:
     t = f"trim({column})"
     return (
         f"CASE WHEN regexp_matches({t}, '^[+-]?[0-9]*\\.[0-9]*$') "
@@ -159,15 +159,15 @@ def _text_int_sql(column: str) -> str:
 
 
 PARSED_CLIENTS_SQL = f"""
-SELECT {_int_sql('client_id')} AS client_id, name, {_int_sql('age')} AS age, {_int_sql('gender')} AS gender,
-       address, corporate, {_int_sql('income')} AS income, {_int_sql('loan_count')} AS loan_count,
+SELECT {sql_int('client_id')} AS client_id, name, {sql_int('age')} AS age, {sql_int('gender')} AS gender,
+       address, corporate, {sql_int('income')} AS income, {sql_int('loan_count')} AS loan_count,
        {AS_OF_SQL} AS ingestion_date, sha256(name) AS name_masked, sha256(address) AS address_masked,
        {AS_OF_PARTS_SQL}
 FROM borrowers
 """
 
 PARSED_COLLATERALS_SQL = f"""
-SELECT {_int_sql('collateral_id')} AS collateral_id, {_int_sql('client_id')} AS client_id,
+SELECT {sql_int('collateral_id')} AS collateral_id, {sql_int('client_id')} AS client_id,
        CASE type WHEN 'Mortgage Registration' THEN 'mortgage_registration'
                  WHEN 'Lombard Loans' THEN 'lombard_loans'
                  WHEN 'Company Equipment' THEN 'company_equipment'
@@ -178,23 +178,23 @@ FROM collaterals
 """
 
 PARSED_CREDITS_SQL = f"""
-SELECT {_int_sql('credit_id')} AS credit_id, {_int_sql('client_id')} AS client_id,
-       {_round2_sql('amount')} AS amount, {_round2_sql('balance')} AS balance, {_int_sql('status')} AS status,
+SELECT {sql_int('credit_id')} AS credit_id, {sql_int('client_id')} AS client_id,
+       {sql_round2('amount')} AS amount, {sql_round2('balance')} AS balance, {sql_int('status')} AS status,
        {AS_OF_SQL} AS ingestion_date, {AS_OF_PARTS_SQL}
 FROM credits
 """
 
 PARSED_MARKET_SQL = f"""
-SELECT {_int_sql('market_id')} AS market_id, symbol, {_round2_sql('price')} AS price,
-       {_round2_sql('change_pct')} AS change_pct, {AS_OF_SQL} AS ingestion_date, {AS_OF_PARTS_SQL}
+SELECT {sql_int('market_id')} AS market_id, symbol, {sql_round2('price')} AS price,
+       {sql_round2('change_pct')} AS change_pct, {AS_OF_SQL} AS ingestion_date, {AS_OF_PARTS_SQL}
 FROM market_ticks
 """
 
 PARSED_CREDIT_FEED_SQL = f"""
-SELECT {_text_int_sql('credit_id')} AS credit_id, {_text_int_sql('client_id')} AS client_id,
-       {_round2_sql('TRY_CAST(trim(amount) AS DOUBLE)')} AS amount,
-       {_round2_sql('TRY_CAST(trim(balance) AS DOUBLE)')} AS balance,
-       {_text_int_sql('status')} AS status, {AS_OF_SQL} AS ingestion_date, {AS_OF_PARTS_SQL}
+SELECT {sql_text_int('credit_id')} AS credit_id, {sql_text_int('client_id')} AS client_id,
+       {sql_round2('TRY_CAST(trim(amount) AS DOUBLE)')} AS amount,
+       {sql_round2('TRY_CAST(trim(balance) AS DOUBLE)')} AS balance,
+       {sql_text_int('status')} AS status, {AS_OF_SQL} AS ingestion_date, {AS_OF_PARTS_SQL}
 FROM credit_feed
 """
 

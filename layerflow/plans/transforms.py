@@ -115,11 +115,11 @@ PARTITIONED_ROUND_TRIP_SQL = f"SELECT *, {_UTC_PARTS_SQL} FROM market_ticks"
 
 
 def _daily_load_sql() -> str:
-    from layerflow.plans.layers import _int_sql, _round2_sql
+    from layerflow.plans.layers import sql_int, sql_round2
 
     return f"""
-SELECT {_int_sql('credit_id')} AS credit_id, {_int_sql('client_id')} AS client_id,
-       {_round2_sql('amount')} AS amount, {_round2_sql('balance')} AS balance, {_int_sql('status')} AS status,
+SELECT {sql_int('credit_id')} AS credit_id, {sql_int('client_id')} AS client_id,
+       {sql_round2('amount')} AS amount, {sql_round2('balance')} AS balance, {sql_int('status')} AS status,
        ingestion_date, {_UTC_PARTS_SQL}
 FROM credits WHERE CAST(timezone('UTC', ingestion_date) AS DATE) = DATE '2026-10-15'
 """
