@@ -1,7 +1,6 @@
 """Queries whose result SQL cannot state exactly, checked by brute force or by their laws."""
 
 import datetime as dt
-import math
 
 import pandas as pd
 import pytest
