@@ -1,12 +1,15 @@
 """Streaming jobs over market quotes: running per-symbol statistics, hourly
 windows and exactly-once de-duplication.
 
-Re-delivered quotes are identical rows, so a quote is identified by its
-``market_id`` and load time.  De-duplication and window state is bounded by a
-watermark on the load time.  The limit must exceed the longest lateness the
-feed shows: quotes reach the files up to 30 days behind earlier ones, so the
-default keeps 31 days, one more than the whole load window, and no quote is
-ever dropped as late.
+Re-delivered quotes are identical rows with the same load time, so a copy
+always falls on the same load day as its original.  De-duplication therefore
+needs no unbounded in-memory state: each micro-batch first drops copies within
+itself with a batch ``distinct`` (a hash aggregate combined map-side, so a
+group of copies holding a third of a batch never lands whole on one task),
+then drops quotes already stored for the load days it touches (an anti join
+reading only those day partitions).  Writes replace the batch's own
+``batch_id`` partition, so a replayed batch neither loses nor repeats rows,
+and no quote is ever dropped for being late.
 """
 
 from __future__ import annotations
@@ -15,19 +18,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from layerflow.functions.text import normal_symbol
-from layerflow.operators.latest import latest_per_key
+from layerflow.functions.time import utc_date
 from layerflow.plans import layers, marts
 from layerflow.plans.jobs import DEFAULT_AS_OF
 from layerflow.sources.schemas import SOURCE_SCHEMAS
 from layerflow.sources.storage import new_run_dir, read_table
 from layerflow.streaming.runner import exact_file, read_stream, replace_snapshot, run_available, write_batch
 
-LATENESS = "31 days"
+QUOTE_KEY = ["market_id", "ingestion_date", "load_day"]
 
 
-def unique_quotes(stream: DataFrame, lateness: str = LATENESS) -> DataFrame:
-    """Each quote once; keys older than the watermark leave the state."""
-    return stream.withWatermark("ingestion_date", lateness).dropDuplicates(["market_id", "ingestion_date"])
+def new_quotes(batch: DataFrame, seen_path: str, batch_id: int) -> DataFrame:
+    """Quotes of a micro-batch that are neither repeated within it nor stored by earlier batches."""
+    spark = batch.sparkSession
+    unique = batch.distinct().withColumn("load_day", utc_date(F.col("ingestion_date")))
+    days = [r.load_day for r in unique.select("load_day").distinct().collect()]
+    try:
+        stored = read_table(spark, seen_path)
+    except ValueError:
+        return unique
+    earlier = stored.where(F.col("load_day").isin(days) & (F.col("batch_id") != batch_id)).select(*QUOTE_KEY)
+    return unique.join(earlier, QUOTE_KEY, "left_anti")
 
 
 # Running market insights ----------------------------------------------------------------
@@ -55,57 +66,71 @@ def stream_market_insights(spark: SparkSession, source_dir: str) -> DataFrame:
 # Hourly windows -------------------------------------------------------------------------
 
 def hourly_quotes_stream(
-    spark: SparkSession, landing: str, log: str, checkpoint: str, max_files_per_trigger: int | None = None,
-    lateness: str = LATENESS,
+    spark: SparkSession, landing: str, log: str, checkpoint: str, max_files_per_trigger: int | None = None
 ) -> None:
     """Hourly windows per cleaned symbol; late quotes count in their own hour.
 
-    Windows stay in state until the watermark (``lateness`` behind the latest
-    load time) passes them; each micro-batch logs the windows it changed.
+    Each micro-batch stores the keys of its new quotes (by load day) and the
+    partial window aggregates they make (count, sum, min, max per symbol and
+    hour); :func:`windows_from_log` merges the partials.  Window state is thus
+    on storage, bounded per day, not held in memory.
     """
     stream = read_stream(spark, landing, SOURCE_SCHEMAS["market_ticks"], max_files_per_trigger)
-    quotes = (
-        unique_quotes(stream, lateness)
-        .withColumn("symbol", normal_symbol(F.col("symbol")))
-        .where(F.col("symbol").isNotNull() & (F.col("symbol") != "") & F.col("price").isNotNull())
-    )
-    windows = quotes.groupBy("symbol", F.window("ingestion_date", "1 hour")).agg(
-        F.count(F.lit(1)).alias("quotes"),
-        F.avg("price").alias("avg_price"),
-        F.min("price").alias("min_price"),
-        F.max("price").alias("max_price"),
-    ).select("symbol", F.col("window.start").alias("window_start"), "quotes", "avg_price", "min_price", "max_price")
-    run_available(
-        windows.writeStream.outputMode("update").foreachBatch(lambda df, i: write_batch(df, i, log)), checkpoint
-    )
-
 
-def windows_from_log(log: DataFrame) -> DataFrame:
-    """The last emitted state of every (symbol, hour) window."""
-    return latest_per_key(log, ["symbol", "window_start"], ["batch_id"]).drop("batch_id")
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        fresh = new_quotes(batch, f"{log}/seen", batch_id)
+        write_batch(fresh.select(*QUOTE_KEY), batch_id, f"{log}/seen", ["load_day"])
+        quotes = fresh.withColumn("symbol", normal_symbol(F.col("symbol"))).where(
+            F.col("symbol").isNotNull() & (F.col("symbol") != "") & F.col("price").isNotNull()
+        )
+        partials = quotes.groupBy("symbol", F.window("ingestion_date", "1 hour").start.alias("window_start")).agg(
+            F.count(F.lit(1)).alias("n"),
+            F.sum("price").alias("total"),
+            F.min("price").alias("low"),
+            F.max("price").alias("high"),
+        )
+        write_batch(partials, batch_id, f"{log}/windows")
+
+    run_available(stream.writeStream.foreachBatch(handle), checkpoint)
+
+
+def windows_from_log(partials: DataFrame) -> DataFrame:
+    """Merge the per-batch partial aggregates into one row per (symbol, hour)."""
+    return partials.groupBy("symbol", "window_start").agg(
+        F.sum("n").cast("bigint").alias("quotes"),
+        (F.sum("total") / F.sum("n")).alias("avg_price"),
+        F.min("low").alias("min_price"),
+        F.max("high").alias("max_price"),
+    )
 
 
 def stream_hourly_quotes(spark: SparkSession, source_dir: str) -> DataFrame:
     run = new_run_dir(spark, "stream-hourly-quotes")
-    hourly_quotes_stream(spark, exact_file(source_dir, "market_ticks"), f"{run}/windows", f"{run}/checkpoint")
+    hourly_quotes_stream(spark, exact_file(source_dir, "market_ticks"), run, f"{run}/checkpoint")
     return windows_from_log(read_table(spark, f"{run}/windows"))
 
 
 # Exactly-once de-duplication ------------------------------------------------------------
 
+QUOTE_COLUMNS = ["market_id", "symbol", "price", "change_pct", "ingestion_date"]
+
+
 def dedupe_quotes_stream(
     spark: SparkSession, landing: str, table: str, checkpoint: str, max_files_per_trigger: int | None = None
 ) -> None:
-    """Append each quote once to a Parquet table; the file sink commits exactly once."""
+    """Append each quote once to a table partitioned by load day; the table is the memory of seen quotes."""
     stream = read_stream(spark, landing, SOURCE_SCHEMAS["market_ticks"], max_files_per_trigger)
-    writer = unique_quotes(stream).writeStream.format("parquet").option("path", table).outputMode("append")
-    run_available(writer, checkpoint)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        write_batch(new_quotes(batch, table, batch_id), batch_id, table, ["load_day"])
+
+    run_available(stream.writeStream.foreachBatch(handle), checkpoint)
 
 
 def stream_dedupe_quotes(spark: SparkSession, source_dir: str) -> DataFrame:
     run = new_run_dir(spark, "stream-dedupe-quotes")
     dedupe_quotes_stream(spark, exact_file(source_dir, "market_ticks"), f"{run}/table", f"{run}/checkpoint")
-    return read_table(spark, f"{run}/table")
+    return read_table(spark, f"{run}/table").select(*QUOTE_COLUMNS)
 
 
 # Reference SQL (DuckDB) of the final results over the whole quotes table.

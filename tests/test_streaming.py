@@ -99,15 +99,18 @@ def test_dedupe_and_hourly_windows_across_restarts(spark, data_root, folders, tm
     source = f"{data_root}/odd"
     landing, out, checkpoint = folders
     files = land(f"{source}/market_ticks.parquet", landing, 4)
+    # A re-delivery of the first load arriving with the last one.
+    files.append((files[-1][0].replace("load-003", "load-004"), files[0][1]))
     write(files[:3])
     market_streams.dedupe_quotes_stream(spark, landing, out, checkpoint, max_files_per_trigger=2)
     write(files[3:])
     market_streams.dedupe_quotes_stream(spark, landing, out, checkpoint, max_files_per_trigger=2)
     views = duckdb_views(source)
     _, expected = duck_rows(views, market_streams.STREAM_DEDUPE_QUOTES_SQL)
-    assert mismatches(spark_rows(read_table(spark, out)), expected) == []
+    stored = read_table(spark, out).select(*market_streams.QUOTE_COLUMNS)
+    assert mismatches(spark_rows(stored), expected) == []
     windows, wcheck = str(tmp_path / "windows"), str(tmp_path / "wcheck")
     market_streams.hourly_quotes_stream(spark, landing, windows, wcheck, max_files_per_trigger=1)
-    got = market_streams.windows_from_log(read_table(spark, windows))
+    got = market_streams.windows_from_log(read_table(spark, f"{windows}/windows"))
     _, expected = duck_rows(views, market_streams.STREAM_HOURLY_QUOTES_SQL)
     assert mismatches(spark_rows(got), expected) == []
