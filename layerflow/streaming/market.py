@@ -31,7 +31,7 @@ QUOTE_KEY = ["market_id", "ingestion_date", "load_day"]
 def new_quotes(batch: DataFrame, seen_path: str, batch_id: int) -> DataFrame:
     """Quotes of a micro-batch that are neither repeated within it nor stored by earlier batches."""
     spark = batch.sparkSession
-    unique = batch.distinct().withColumn("load_day", utc_date(F.col("ingestion_date"))).persist()
+    unique = batch.distinct().withColumn("load_day", utc_date(F.col("ingestion_date")))
     days = [r.load_day for r in unique.select("load_day").distinct().collect()]
     try:
         stored = read_table(spark, seen_path)
@@ -78,6 +78,7 @@ def hourly_quotes_stream(
     stream = read_stream(spark, landing, SOURCE_SCHEMAS["market_ticks"], max_files_per_trigger)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
         fresh = new_quotes(batch, f"{log}/seen", batch_id).persist()
         write_batch(fresh.select(*QUOTE_KEY), batch_id, f"{log}/seen", ["load_day"])
         quotes = fresh.withColumn("symbol", normal_symbol(F.col("symbol"))).where(
@@ -91,6 +92,7 @@ def hourly_quotes_stream(
         )
         write_batch(partials, batch_id, f"{log}/windows")
         fresh.unpersist()
+        batch.unpersist()
 
     run_available(stream.writeStream.foreachBatch(handle), checkpoint)
 
@@ -123,7 +125,9 @@ def dedupe_quotes_stream(
     stream = read_stream(spark, landing, SOURCE_SCHEMAS["market_ticks"], max_files_per_trigger)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
         write_batch(new_quotes(batch, table, batch_id), batch_id, table, ["load_day"])
+        batch.unpersist()
 
     run_available(stream.writeStream.foreachBatch(handle), checkpoint)
 
