@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from layerflow.functions.numeric import parse_double_expr, parse_int_expr
 from layerflow.functions.text import normal_symbol, trim_white
 from layerflow.functions.time import utc_date
 from layerflow.operators.quality import count_violations, load_rules, rule_status
@@ -344,6 +345,49 @@ def symbol_spelling_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return symbol_spellings_frame(read_source(spark, source_dir, "market_ticks"))
 
 
+# Feed parsing ---------------------------------------------------------------------------
+
+# How each text column of the outside feed is typed by the parsed layer.
+FEED_COLUMN_KINDS = {"credit_id": "int", "client_id": "int", "amount": "double", "balance": "double", "status": "int"}
+
+
+def feed_parse_failures_frame(feed: DataFrame) -> DataFrame:
+    """Per text column of the feed: rows, NULLs, blanks and text the parsed layer cannot read.
+
+    ``unparsable`` counts non-NULL text that parses to NULL (junk, thousands
+    commas, overflow), blanks included; ``parsed`` the values that survive.
+    One aggregate over the feed, reshaped to one row per column.
+    """
+    types = {f.name: f.dataType for f in feed.schema.fields}
+    aggs = [F.count(F.lit(1)).alias("_rows")]
+    for name, kind in FEED_COLUMN_KINDS.items():
+        c = F.col(name)
+        parsed = parse_int_expr(c, types[name]) if kind == "int" else parse_double_expr(c, types[name])
+        aggs += [
+            F.count_if(c.isNull()).alias(f"{name}_nulls"),
+            F.count_if(trim_white(c) == "").alias(f"{name}_blanks"),
+            F.count_if(c.isNotNull() & parsed.isNull()).alias(f"{name}_bad"),
+        ]
+    profile = feed.agg(*aggs)
+    entries = [
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.lit(kind).alias("target_type"),
+            F.col("_rows").alias("rows"),
+            F.col(f"{name}_nulls").alias("nulls"),
+            F.col(f"{name}_blanks").alias("blanks"),
+            F.col(f"{name}_bad").alias("unparsable"),
+            (F.col("_rows") - F.col(f"{name}_nulls") - F.col(f"{name}_bad")).alias("parsed"),
+        )
+        for name, kind in FEED_COLUMN_KINDS.items()
+    ]
+    return profile.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
+
+
+def feed_parse_failures(spark: SparkSession, source_dir: str) -> DataFrame:
+    return feed_parse_failures_frame(read_source(spark, source_dir, "credit_feed"))
+
+
 # Load volume ----------------------------------------------------------------------------
 
 def load_volume_frame(name: str, df: DataFrame) -> DataFrame:
@@ -472,3 +516,17 @@ WHERE type IS NULL
    OR type NOT IN ('Mortgage Registration', 'Lombard Loans', 'Company Equipment', 'Cash Savings/Deposits')
 GROUP BY type
 """
+
+FEED_PARSE_FAILURES_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{name}' AS column_name, '{kind}' AS target_type, count(*) AS rows,
+       count(*) FILTER (WHERE {name} IS NULL) AS nulls,
+       count(*) FILTER (WHERE regexp_replace({name}, '^\\s+|\\s+$', '', 'g') = '') AS blanks,
+       count(*) FILTER (WHERE {name} IS NOT NULL AND ({parse}) IS NULL) AS unparsable,
+       count(*) - count(*) FILTER (WHERE {name} IS NULL)
+         - count(*) FILTER (WHERE {name} IS NOT NULL AND ({parse}) IS NULL) AS parsed
+FROM credit_feed"""
+    for name, kind, parse in [
+        (n, k, layers.sql_text_int(n) if k == "int" else f"TRY_CAST(trim({n}) AS DOUBLE)")
+        for n, k in FEED_COLUMN_KINDS.items()
+    ]
+)
