@@ -90,3 +90,15 @@ def test_apply_steps_forms(spark):
     out = jobs.apply_steps(df, steps, as_of=A).first()
     assert (out.a, out.b, out.c, out.d) == (1, "x", 2, 3)
     assert jobs.apply_steps(df, None) is df
+
+
+def test_refined_filters_reach_the_parquet_scan(spark, data_root, scratch):
+    from layerflow.plans import layers
+
+    jobs.refresh(spark, f"{data_root}/sf0.001", scratch, ["parsed_credits"])
+    parsed = storage.read_partitioned(spark, jobs.table_path(scratch, "parsed_credits"))
+    refined = layers.refined_frame("refined_credits", parsed).select("credit_id", "amount")
+    plan = refined._jdf.queryExecution().executedPlan().toString()
+    scan = next(line for line in plan.split("\n") if "FileScan parquet" in line)
+    assert "IsNotNull(credit_id)" in scan and "IsNotNull(client_id)" in scan and "In(status" in scan
+    assert "balance" not in scan.split("ReadSchema:")[1]
