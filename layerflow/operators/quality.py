@@ -16,6 +16,7 @@ failed ``fail`` rule in position order, after every count is known.
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
@@ -23,6 +24,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# One lock per view name: a check owns the temporary view named after its table
+# until its counts are in, so concurrent checks of the same name never see each
+# other's data.  Checks of different tables still run concurrently.
+_VIEW_LOCKS: dict[str, threading.Lock] = {}
+_VIEW_LOCKS_GUARD = threading.Lock()
+
+
+def _view_lock(name: str) -> threading.Lock:
+    with _VIEW_LOCKS_GUARD:
+        return _VIEW_LOCKS.setdefault(name, threading.Lock())
+
+
 PRE_WRITE = "Pre-Write"
 POST_WRITE = "Post-Write"
 
@@ -106,13 +119,14 @@ def count_violations(
     if df is None:
         raise EmptyTableError(f"{table_name}: no table to check")
     spark = df.sparkSession
-    df.createOrReplaceTempView(table_name)
-    try:
-        aggregates = [F.count(F.lit(1)).alias("total_rows")]
-        aggregates += [F.count_if(F.expr(rule.condition)).alias(f"rule_{i}") for i, rule in enumerate(rules)]
-        counts = spark.table(table_name).agg(*aggregates).first()
-    finally:
-        spark.catalog.dropTempView(table_name)
+    with _view_lock(table_name):
+        df.createOrReplaceTempView(table_name)
+        try:
+            aggregates = [F.count(F.lit(1)).alias("total_rows")]
+            aggregates += [F.count_if(F.expr(rule.condition)).alias(f"rule_{i}") for i, rule in enumerate(rules)]
+            counts = spark.table(table_name).agg(*aggregates).first()
+        finally:
+            spark.catalog.dropTempView(table_name)
     total = int(counts["total_rows"])
     if total == 0 and not allow_empty:
         raise EmptyTableError(f"{table_name}: the table is empty ({stage})")

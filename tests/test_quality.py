@@ -79,3 +79,15 @@ def test_check_is_one_aggregate_over_one_scan(spark, scratch):
     plan = spark.table("t").agg(F.count_if(F.expr("y = 1")), F.count_if(F.expr("id > 50")))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("FileScan parquet") == 1 or plan.count("Scan parquet") == 1
     spark.catalog.dropTempView("t")
+
+
+def test_concurrent_checks_of_one_name_do_not_mix(spark):
+    from concurrent.futures import ThreadPoolExecutor
+
+    small = spark.range(10).withColumnRenamed("id", "x")
+    large = spark.range(1000).withColumnRenamed("id", "x")
+    rule = [Rule(1, "self", "x IN (SELECT x FROM shared WHERE x >= 5)", "warn")]
+    with ThreadPoolExecutor(4) as pool:
+        results = list(pool.map(lambda df: count_violations(df, "shared", rule), [small, large] * 4))
+    assert [r[0]["total_rows"] for r in results] == [10, 1000] * 4
+    assert [r[0]["failed_rows"] for r in results] == [5, 995] * 4
