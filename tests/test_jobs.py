@@ -102,3 +102,14 @@ def test_refined_filters_reach_the_parquet_scan(spark, data_root, scratch):
     scan = next(line for line in plan.split("\n") if "FileScan parquet" in line)
     assert "IsNotNull(credit_id)" in scan and "IsNotNull(client_id)" in scan and "In(status" in scan
     assert "balance" not in scan.split("ReadSchema:")[1]
+
+
+def test_concurrent_refresh_equals_sequential(spark, data_root, tmp_path):
+    source = f"{data_root}/odd"
+    tables = jobs._ancestors(["credit_portfolio", "market_insights"])
+    one_at_a_time = jobs.refresh(spark, source, str(tmp_path / "a"), tables, parallelism=1)
+    concurrent = jobs.refresh(spark, source, str(tmp_path / "b"), tables, parallelism=8)
+    assert one_at_a_time == concurrent
+    a = storage.read_partitioned(spark, jobs.table_path(str(tmp_path / "a"), "credit_portfolio"))
+    b = storage.read_partitioned(spark, jobs.table_path(str(tmp_path / "b"), "credit_portfolio"))
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
