@@ -114,3 +114,15 @@ def test_dedupe_and_hourly_windows_across_restarts(spark, data_root, folders, tm
     got = market_streams.windows_from_log(read_table(spark, f"{windows}/windows"))
     _, expected = duck_rows(views, market_streams.STREAM_HOURLY_QUOTES_SQL)
     assert mismatches(spark_rows(got), expected) == []
+
+
+def test_market_insights_state_survives_a_restart(spark, data_root, folders):
+    source = f"{data_root}/odd"
+    landing, out, checkpoint = folders
+    files = land(f"{source}/market_ticks.parquet", landing, 4)
+    write(files[:2])
+    market_streams.market_insights_stream(spark, landing, out, checkpoint, max_files_per_trigger=1)
+    write(files[2:])
+    market_streams.market_insights_stream(spark, landing, out, checkpoint, max_files_per_trigger=1)
+    _, expected = duck_rows(duckdb_views(source), market_streams.STREAM_MARKET_INSIGHTS_SQL)
+    assert mismatches(spark_rows(read_table(spark, out)), expected) == []
