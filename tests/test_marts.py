@@ -7,6 +7,7 @@ from layerflow.plans import marts
 
 @pytest.fixture()
 def refined(spark):
+    # Made-up clients, loans and collateral for the test.
     clients = spark.createDataFrame(
         [(1, "Ann", 40000, 2), (2, "Bo", 10000, 1), (3, "Cy", 0, 3), (4, "Di", 2, 3)],
         "client_id int, name string, income int, loan_count int",

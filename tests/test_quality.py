@@ -13,6 +13,7 @@ from layerflow.operators.quality import (
 
 @pytest.fixture()
 def clients(spark):
+    # Made-up client rows for the test.
     return spark.createDataFrame([(1, "Alice", 0), (None, "Bob", 2), (3, None, None)], "client_id bigint, name string, g int")
 
 
