@@ -48,14 +48,18 @@ def parse_credits_stream(
     typed = add_date_partitions(apply_steps(stream, CREDIT_TYPING))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        report = count_violations(batch, "parsed_credits", rules, stage=f"batch {batch_id}", allow_empty=True)
-        counts = batch.sparkSession.createDataFrame(
-            [(r["position"], r["rule_name"], r["severity"], r["failed_rows"], r["total_rows"]) for r in report],
-            "position int, rule_name string, severity string, failed_rows bigint, total_rows bigint",
-        )
-        write_batch(counts, batch_id, f"{table}_rule_counts")
-        enforce(report)
-        write_batch(batch, batch_id, table, PARTITION_COLUMNS)
+        batch = batch.persist()
+        try:
+            report = count_violations(batch, "parsed_credits", rules, stage=f"batch {batch_id}", allow_empty=True)
+            counts = batch.sparkSession.createDataFrame(
+                [(r["position"], r["rule_name"], r["severity"], r["failed_rows"], r["total_rows"]) for r in report],
+                "position int, rule_name string, severity string, failed_rows bigint, total_rows bigint",
+            )
+            write_batch(counts, batch_id, f"{table}_rule_counts")
+            enforce(report)
+            write_batch(batch, batch_id, table, PARTITION_COLUMNS)
+        finally:
+            batch.unpersist()
 
     run_available(typed.writeStream.foreachBatch(handle), checkpoint)
 

@@ -80,19 +80,22 @@ def hourly_quotes_stream(
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         fresh = new_quotes(batch, f"{log}/seen", batch_id).persist()
-        write_batch(fresh.select(*QUOTE_KEY), batch_id, f"{log}/seen", ["load_day"])
-        quotes = fresh.withColumn("symbol", normal_symbol(F.col("symbol"))).where(
-            F.col("symbol").isNotNull() & (F.col("symbol") != "") & F.col("price").isNotNull()
-        )
-        partials = quotes.groupBy("symbol", F.window("ingestion_date", "1 hour").start.alias("window_start")).agg(
-            F.count(F.lit(1)).alias("n"),
-            F.sum("price").alias("total"),
-            F.min("price").alias("low"),
-            F.max("price").alias("high"),
-        )
-        write_batch(partials, batch_id, f"{log}/windows")
-        fresh.unpersist()
-        batch.unpersist()
+        try:
+            write_batch(fresh.select(*QUOTE_KEY), batch_id, f"{log}/seen", ["load_day"])
+            quotes = fresh.withColumn("symbol", normal_symbol(F.col("symbol"))).where(
+                F.col("symbol").isNotNull() & (F.col("symbol") != "") & F.col("price").isNotNull()
+            )
+            window_start = F.window("ingestion_date", "1 hour").start.alias("window_start")
+            partials = quotes.groupBy("symbol", window_start).agg(
+                F.count(F.lit(1)).alias("n"),
+                F.sum("price").alias("total"),
+                F.min("price").alias("low"),
+                F.max("price").alias("high"),
+            )
+            write_batch(partials, batch_id, f"{log}/windows")
+        finally:
+            fresh.unpersist()
+            batch.unpersist()
 
     run_available(stream.writeStream.foreachBatch(handle), checkpoint)
 
@@ -126,8 +129,10 @@ def dedupe_quotes_stream(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        write_batch(new_quotes(batch, table, batch_id), batch_id, table, ["load_day"])
-        batch.unpersist()
+        try:
+            write_batch(new_quotes(batch, table, batch_id), batch_id, table, ["load_day"])
+        finally:
+            batch.unpersist()
 
     run_available(stream.writeStream.foreachBatch(handle), checkpoint)
 
