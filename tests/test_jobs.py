@@ -113,3 +113,17 @@ def test_concurrent_refresh_equals_sequential(spark, data_root, tmp_path):
     a = storage.read_partitioned(spark, jobs.table_path(str(tmp_path / "a"), "credit_portfolio"))
     b = storage.read_partitioned(spark, jobs.table_path(str(tmp_path / "b"), "credit_portfolio"))
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_stored_checks_see_partition_columns_and_their_own_table(spark, data_root, scratch):
+    from layerflow.operators.quality import count_violations
+
+    jobs.refresh(spark, f"{data_root}/sf0.001", scratch, jobs._ancestors(["market_insights"]))
+    stored = storage.read_partitioned(spark, jobs.table_path(scratch, "market_insights"))
+    rules = [
+        Rule(1, "wrong day", "day <> 31 OR month <> 10 OR year <> 2026", "fail"),
+        Rule(2, "repeated symbol", "symbol IN (SELECT symbol FROM market_insights GROUP BY symbol HAVING count(*) > 1)", "fail"),
+        Rule(3, "any", "year = 2026", "warn"),
+    ]
+    report = count_violations(stored, "market_insights", rules, "Post-Write")
+    assert [r["failed_rows"] for r in report] == [0, 0, stored.count()]
