@@ -9,6 +9,7 @@ rows count by their stamped time, never by their place in a file.
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from layerflow.functions.time import utc_date
 from layerflow.operators.columns import timestamp_literal
 from layerflow.operators.latest import latest_per_key
 from layerflow.sources.schemas import read_source
-from layerflow.sources.storage import new_run_dir, read_table, write_parquet
+from layerflow.sources.storage import new_run_dir, read_table
 
 # Tie-breaks when two versions share the latest load time.
 CLIENT_ORDER = ["ingestion_date", "income", "loan_count", "address"]
@@ -67,33 +68,35 @@ def merge_clients(existing: DataFrame, batch: DataFrame) -> DataFrame:
 def upsert_table(spark: SparkSession, path: str, batch: DataFrame) -> DataFrame:
     """Merge ``batch`` into the versioned client table at ``path``; return the new version.
 
-    Each merge writes a new ``version-N`` folder next to the old one, so the old
-    table stays readable until the new one is complete, and a stopped merge
-    leaves nothing half-written in place.  The current version is the highest
-    one holding a ``_SUCCESS`` marker.
+    Each merge writes a new folder of its own and only then appends a row to
+    the table's version log, so the previous version stays current and
+    readable until the new one is complete, and a stopped merge changes
+    nothing that readers see.
     """
-    current = current_version(spark, path)
-    existing = read_table(spark, f"{path}/version-{current}")
-    merged = merge_clients(existing, batch)
-    target = f"{path}/version-{current + 1}"
-    write_parquet(merged, target)
-    return read_table(spark, target)
-
-
-def current_version(spark: SparkSession, path: str) -> int:
-    """Highest committed version number of a versioned table (``-1`` when none)."""
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(path)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    best = -1
-    if fs.exists(root):
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            if name.startswith("version-") and name[8:].isdigit():
-                marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-                if fs.exists(marker):
-                    best = max(best, int(name[8:]))
-    return best
+    version, folder = current_version(spark, path)
+    if folder is None:
+        raise ValueError(f"no committed version of the client table at {path}")
+    merged = merge_clients(read_table(spark, folder), batch)
+    return commit_version(spark, path, merged, version + 1)
+
+
+def commit_version(spark: SparkSession, path: str, df: DataFrame, version: int) -> DataFrame:
+    """Write ``df`` as version ``version`` of the table at ``path`` and record it as current."""
+    folder = f"{path}/v{version}-{uuid.uuid4().hex[:12]}"
+    df.write.mode("errorifexists").parquet(folder)
+    log = spark.createDataFrame([(version, folder)], "version int, folder string")
+    log.write.mode("append").parquet(f"{path}/versions")
+    return read_table(spark, folder)
+
+
+def current_version(spark: SparkSession, path: str) -> tuple[int, str | None]:
+    """The latest committed version number and folder of a versioned table (``-1, None`` when none)."""
+    try:
+        log = read_table(spark, f"{path}/versions")
+    except ValueError:
+        return -1, None
+    latest = log.orderBy(F.col("version").desc()).select("version", "folder").first()
+    return (-1, None) if latest is None else (int(latest.version), latest.folder)
 
 
 def upsert_clients(spark: SparkSession, source_dir: str, cutoff: _dt.datetime = UPSERT_CUTOFF) -> DataFrame:
@@ -101,7 +104,7 @@ def upsert_clients(spark: SparkSession, source_dir: str, cutoff: _dt.datetime =
     borrowers = read_source(spark, source_dir, "borrowers")
     cut = timestamp_literal(cutoff)
     path = new_run_dir(spark, "clients")
-    write_parquet(latest_clients(borrowers.where(F.col("ingestion_date") < cut)), f"{path}/version-0")
+    commit_version(spark, path, latest_clients(borrowers.where(F.col("ingestion_date") < cut)), 0)
     return upsert_table(spark, path, borrowers.where(F.col("ingestion_date") >= cut))
 
 

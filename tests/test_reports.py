@@ -156,3 +156,15 @@ def test_round_trip_rerun_keeps_same_rows(spark, source):
     first = transforms.partitioned_round_trip(spark, source)
     assert first.count() == spark.read.parquet(f"{source}/market_ticks.parquet").count()
     assert first.where("year = 2026 AND month = 10").count() == first.count()
+
+
+def test_versioned_upsert_keeps_old_versions_readable(spark, source, scratch):
+    borrowers = spark.read.parquet(f"{source}/borrowers.parquet")
+    cut = F.col("ingestion_date") >= F.timestamp_micros(F.lit(int(history.UPSERT_CUTOFF.timestamp()) * 1_000_000))
+    first = history.commit_version(spark, scratch, history.latest_clients(borrowers.where(~cut)), 0)
+    merged = history.upsert_table(spark, scratch, borrowers.where(cut))
+    again = history.upsert_table(spark, scratch, borrowers.where(cut))
+    version, folder = history.current_version(spark, scratch)
+    assert version == 2 and folder.startswith(scratch)
+    assert sorted(map(repr, again.collect())) == sorted(map(repr, merged.collect()))
+    assert first.count() == history.latest_clients(borrowers.where(~cut)).count()
