@@ -17,7 +17,8 @@ failed ``fail`` rule in position order, after every count is known.
 from __future__ import annotations
 
 import threading
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +37,21 @@ def _view_lock(name: str) -> threading.Lock:
         return _VIEW_LOCKS.setdefault(name, threading.Lock())
 
 
+@contextmanager
+def table_view(df: DataFrame, name: str) -> Iterator[DataFrame]:
+    """Make ``df`` visible as the temporary view ``name`` while a plan over it is built and run.
+
+    Conditions may query the table by its own name; holding the name's lock
+    keeps another thread's table from taking the view meanwhile.
+    """
+    with _view_lock(name):
+        df.createOrReplaceTempView(name)
+        try:
+            yield df.sparkSession.table(name)
+        finally:
+            df.sparkSession.catalog.dropTempView(name)
+
+
 PRE_WRITE = "Pre-Write"
 POST_WRITE = "Post-Write"
 
@@ -118,15 +134,10 @@ def count_violations(
     """
     if df is None:
         raise EmptyTableError(f"{table_name}: no table to check")
-    spark = df.sparkSession
-    with _view_lock(table_name):
-        df.createOrReplaceTempView(table_name)
-        try:
-            aggregates = [F.count(F.lit(1)).alias("total_rows")]
-            aggregates += [F.count_if(F.expr(rule.condition)).alias(f"rule_{i}") for i, rule in enumerate(rules)]
-            counts = spark.table(table_name).agg(*aggregates).first()
-        finally:
-            spark.catalog.dropTempView(table_name)
+    with table_view(df, table_name) as view:
+        aggregates = [F.count(F.lit(1)).alias("total_rows")]
+        aggregates += [F.count_if(F.expr(rule.condition)).alias(f"rule_{i}") for i, rule in enumerate(rules)]
+        counts = view.agg(*aggregates).first()
     total = int(counts["total_rows"])
     if total == 0 and not allow_empty:
         raise EmptyTableError(f"{table_name}: the table is empty ({stage})")

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from layerflow.functions.numeric import parse_double_expr, parse_int_expr
 from layerflow.functions.text import normal_symbol, trim_white
 from layerflow.functions.time import utc_date
-from layerflow.operators.quality import count_violations, load_rules, rule_status
+from layerflow.operators.quality import Rule, count_violations, load_rules, rule_status, table_view
 from layerflow.plans import layers
 from layerflow.plans.jobs import DEFAULT_AS_OF
 from layerflow.sources.schemas import RULES_TABLE, SOURCE_SCHEMAS, read_source
@@ -231,6 +231,61 @@ def source_rule_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.createDataFrame(out, SOURCE_RULE_SCHEMA)
 
 
+DAILY_RULE_SCHEMA = T.StructType(
+    [
+        T.StructField("table_name", T.StringType()),
+        T.StructField("source_table", T.StringType()),
+        T.StructField("day", T.DateType()),
+        T.StructField("position", T.IntegerType()),
+        T.StructField("rule_name", T.StringType()),
+        T.StructField("severity", T.StringType()),
+        T.StructField("failed_rows", T.LongType()),
+        T.StructField("total_rows", T.LongType()),
+    ]
+)
+
+
+def daily_violations_frame(raw: DataFrame, table_name: str, source: str, rules: list[Rule]) -> DataFrame:
+    """Bad rows per rule and UTC load day of one raw source: one grouped aggregate, unpivoted.
+
+    The source is visible under the rules' table name while the counts run,
+    so self-referencing conditions work.  The result has one row per load day
+    and rule, bounded by days times rules.
+    """
+    if not rules:
+        return raw.sparkSession.createDataFrame([], DAILY_RULE_SCHEMA)
+    with table_view(raw, table_name) as view:
+        counts = view.groupBy(utc_date(F.col("ingestion_date")).alias("day")).agg(
+            F.count(F.lit(1)).alias("total_rows"),
+            *[F.count_if(F.expr(rule.condition)).alias(f"rule_{i}") for i, rule in enumerate(rules)],
+        )
+        entries = [
+            F.struct(
+                F.lit(rule.position).cast("int").alias("position"),
+                F.lit(rule.name).alias("rule_name"),
+                F.lit(rule.severity).alias("severity"),
+                F.col(f"rule_{i}").alias("failed_rows"),
+            )
+            for i, rule in enumerate(rules)
+        ]
+        rows = counts.select(
+            F.lit(table_name).alias("table_name"), F.lit(source).alias("source_table"), "day", "total_rows",
+            F.explode(F.array(*entries)).alias("r"),
+        ).select("table_name", "source_table", "day", "r.*", "total_rows")
+        # Counted while the view is in place; the bounded result is then kept as plain rows.
+        return raw.sparkSession.createDataFrame(rows.collect(), DAILY_RULE_SCHEMA)
+
+
+def daily_rule_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Parsed-layer rules counted per UTC load day on the raw loads, to see when dirt arrives."""
+    rules = load_rules(read_source(spark, source_dir, RULES_TABLE))
+    frames = [
+        daily_violations_frame(read_source(spark, source_dir, source), table_name, source, rules.get(table_name, []))
+        for table_name, source in SOURCE_RULE_TABLES.items()
+    ]
+    return _union(frames)
+
+
 # Schema and profile ---------------------------------------------------------------------
 
 SCHEMA_CHECK_SCHEMA = T.StructType(

@@ -168,3 +168,18 @@ def test_versioned_upsert_keeps_old_versions_readable(spark, source, scratch):
     assert version == 2 and folder.startswith(scratch)
     assert sorted(map(repr, again.collect())) == sorted(map(repr, merged.collect()))
     assert first.count() == history.latest_clients(borrowers.where(~cut)).count()
+
+
+def test_daily_rule_violations_add_up(spark, source):
+    daily = audits.daily_rule_violations(spark, source)
+    whole = {(r.table_name, r.position): (r.failed_rows, r.total_rows) for r in audits.source_rule_report(spark, source).collect()}
+    sums = daily.groupBy("table_name", "position").agg(F.sum("failed_rows").alias("f")).collect()
+    assert {(r.table_name, r.position): r.f for r in sums} == {k: v[0] for k, v in whole.items()}
+    days = daily.select("table_name", "day", "total_rows").distinct().groupBy("table_name").agg(F.sum("total_rows").alias("n"))
+    assert {r.table_name: r.n for r in days.collect()} == {k[0]: v[1] for k, v in whole.items()}
+    raw = spark.read.parquet(f"{source}/credits.parquet")
+    one = daily.where("table_name = 'parsed_credits' AND position = 5").orderBy("day").first()
+    start = dt.datetime.combine(one.day, dt.time(), dt.timezone.utc)
+    micros = int(start.timestamp()) * 1_000_000
+    window = (F.unix_micros("ingestion_date") >= micros) & (F.unix_micros("ingestion_date") < micros + 86_400_000_000)
+    assert one.failed_rows == raw.where(window & ~F.col("status").isin(0, 1)).count()
