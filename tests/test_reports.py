@@ -183,3 +183,14 @@ def test_daily_rule_violations_add_up(spark, source):
     micros = int(start.timestamp()) * 1_000_000
     window = (F.unix_micros("ingestion_date") >= micros) & (F.unix_micros("ingestion_date") < micros + 86_400_000_000)
     assert one.failed_rows == raw.where(window & ~F.col("status").isin(0, 1)).count()
+
+
+def test_failed_merge_leaves_the_old_version_current(spark, source, scratch):
+    borrowers = spark.read.parquet(f"{source}/borrowers.parquet")
+    history.commit_version(spark, scratch, history.latest_clients(borrowers), 0)
+    broken = borrowers.withColumn("name", F.raise_error(F.lit("load interrupted")).cast("string"))
+    with pytest.raises(Exception, match="load interrupted"):
+        history.upsert_table(spark, scratch, broken)
+    version, folder = history.current_version(spark, scratch)
+    assert version == 0
+    assert read_table(spark, folder).count() == history.latest_clients(borrowers).count()
