@@ -28,13 +28,13 @@ from pyspark.sql import types as T
 # One lock per view name: a check owns the temporary view named after its table
 # until its counts are in, so concurrent checks of the same name never see each
 # other's data.  Checks of different tables still run concurrently.
-_VIEW_LOCKS: dict[str, threading.Lock] = {}
+_VIEW_LOCKS: dict[str, threading.RLock] = {}
 _VIEW_LOCKS_GUARD = threading.Lock()
 
 
-def _view_lock(name: str) -> threading.Lock:
+def _view_lock(name: str) -> threading.RLock:
     with _VIEW_LOCKS_GUARD:
-        return _VIEW_LOCKS.setdefault(name, threading.Lock())
+        return _VIEW_LOCKS.setdefault(name, threading.RLock())
 
 
 @contextmanager
