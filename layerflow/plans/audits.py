@@ -585,3 +585,22 @@ FROM credit_feed"""
         for n, k in FEED_COLUMN_KINDS.items()
     ]
 )
+
+
+def _profile_sql(table: str, schema: T.StructType) -> str:
+    parts = []
+    for field in schema.fields:
+        c = field.name
+        text = isinstance(field.dataType, T.StringType)
+        double = isinstance(field.dataType, T.DoubleType)
+        blanks = f"count(*) FILTER (WHERE regexp_replace({c}, '^\\s+|\\s+$', '', 'g') = '')" if text else "CAST(NULL AS BIGINT)"
+        nans = f"count(*) FILTER (WHERE isnan({c}))" if double else "CAST(NULL AS BIGINT)"
+        parts.append(
+            f"SELECT '{table}' AS table_name, '{c}' AS column_name, count(*) AS rows, "
+            f"count(*) FILTER (WHERE {c} IS NULL) AS nulls, {blanks} AS blanks, {nans} AS nans, "
+            f"count(DISTINCT {c}) AS distinct_values FROM {table}"
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+COLUMN_PROFILE_SQL = "\nUNION ALL\n".join(_profile_sql(t, SOURCE_SCHEMAS[t]) for t in SOURCE_KEYS)
