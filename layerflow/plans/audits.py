@@ -604,3 +604,38 @@ def _profile_sql(table: str, schema: T.StructType) -> str:
 
 
 COLUMN_PROFILE_SQL = "\nUNION ALL\n".join(_profile_sql(t, SOURCE_SCHEMAS[t]) for t in SOURCE_KEYS)
+
+
+# Spark type names of the DuckDB types the raw sources use.
+_DUCKDB_TYPE_NAMES = {
+    "BIGINT": "bigint",
+    "INTEGER": "int",
+    "VARCHAR": "string",
+    "DOUBLE": "double",
+    "TIMESTAMP WITH TIME ZONE": "timestamp",
+}
+
+
+def _schema_check_sql() -> str:
+    names = ["borrowers", "collaterals", "credits", "market_ticks"]
+    declared = ", ".join(
+        f"('{t}', '{f.name}', '{f.dataType.simpleString()}', {i})"
+        for t in names
+        for i, f in enumerate(SOURCE_SCHEMAS[t].fields)
+    )
+    found_type = "CASE c.data_type " + " ".join(f"WHEN '{k}' THEN '{v}'" for k, v in _DUCKDB_TYPE_NAMES.items()) + " ELSE lower(c.data_type) END"
+    counts = " UNION ALL ".join(f"SELECT '{t}' AS t, count(*) AS n FROM {t}" for t in names)
+    tables = ", ".join(f"'{t}'" for t in names)
+    return f"""
+WITH declared(table_name, column_name, expected_type, pos) AS (VALUES {declared}),
+found AS (SELECT c.table_name, c.column_name, {found_type} AS found_type
+          FROM information_schema.columns AS c WHERE c.table_name IN ({tables})),
+counts AS ({counts})
+SELECT COALESCE(d.table_name, f.table_name) AS table_name, COALESCE(d.column_name, f.column_name) AS column_name,
+       d.expected_type, f.found_type, COALESCE(d.expected_type = f.found_type, false) AS matches, counts.n AS row_count
+FROM declared AS d FULL JOIN found AS f ON d.table_name = f.table_name AND d.column_name = f.column_name
+JOIN counts ON counts.t = COALESCE(d.table_name, f.table_name)
+"""
+
+
+SOURCE_SCHEMA_CHECK_SQL = _schema_check_sql()
