@@ -12,8 +12,8 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from layerflow.functions.time import utc_date
 from layerflow.operators import columns, filters
+from layerflow.operators.columns import timestamp_literal
 from layerflow.operators.quality import count_violations, enforce, load_rules
 from layerflow.plans.jobs import apply_steps
 from layerflow.sources.schemas import RULES_TABLE, read_source
@@ -67,7 +67,13 @@ def load_credit_day(
     spark: SparkSession, credits: DataFrame, path: str, day: _dt.date, rules: list
 ) -> DataFrame:
     """Type one load day's credits, check them, and replace only that day's partition."""
-    rows = apply_steps(credits.where(utc_date(F.col("ingestion_date")) == F.lit(day)), CREDIT_TYPING)
+    # A range on the raw load time (not a date expression) reaches the Parquet scan,
+    # so row groups of other days are skipped.
+    start = _dt.datetime.combine(day, _dt.time(), _dt.timezone.utc)
+    in_day = (F.col("ingestion_date") >= timestamp_literal(start)) & (
+        F.col("ingestion_date") < timestamp_literal(start + _dt.timedelta(days=1))
+    )
+    rows = apply_steps(credits.where(in_day), CREDIT_TYPING)
     enforce(count_violations(rows, "parsed_credits", rules))
     replace_partitions(rows, path)
     partition = f"{path}/year={day.year}/month={day.month}/day={day.day}"
