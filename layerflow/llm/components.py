@@ -15,12 +15,8 @@ from layerflow.llm.stored import stored
 TASK_LINKS = 2_000_000
 
 
-def _joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace a task's links by one link from each node to the smallest node it reaches."""
-    parts = [(x.column(0).to_numpy(), x.column(1).to_numpy()) for x in batches]
-    if not parts:
-        return
-    a, b = (np.concatenate(x) for x in zip(*parts, strict=True))
+def star_links(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every node of some links with the smallest node it reaches through them."""
     nodes, ends = np.unique(np.concatenate([a, b]), return_inverse=True)
     a, b = ends[: len(a)], ends[len(a) :]
     root = np.arange(len(nodes))
@@ -32,8 +28,15 @@ def _joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             np.minimum.at(root, before[end], low)
         root = root[root]
         if (root == before).all():
-            break
-    yield pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(nodes[root])], names=["a", "b"])
+            return nodes, nodes[root]
+
+
+def _joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace a task's links by stars."""
+    parts = [(x.column(0).to_numpy(), x.column(1).to_numpy()) for x in batches]
+    if parts:
+        nodes, roots = star_links(*(np.concatenate(x) for x in zip(*parts, strict=True)))
+        yield pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(roots)], names=["a", "b"])
 
 
 def connected_components(links: DataFrame, task_links: int = TASK_LINKS) -> DataFrame:

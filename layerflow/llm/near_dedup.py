@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from layerflow.llm.bagminhash import element_weights, signatures
+from layerflow.llm.blocks import paired_blocks
 from layerflow.llm.components import connected_components
 from layerflow.llm.stored import stored
 from layerflow.llm.words import mix, shingles_of, text_slices, words_of
@@ -188,25 +189,7 @@ def _links_within(docs: DataFrame, first: DataFrame, families: DataFrame, thresh
             "family long, node long, marks binary, elements binary, counts binary",
         )
     )
-    sizes = families.groupBy("family").agg(F.count("*").alias("size"))
-    total = families.count()
-    # A family above a block's size is cut into parts; smaller ones share blocks, which no pair leaves.
-    parts = F.ceil(F.col("size") / BLOCK).cast("int")
-    small = max(1, total // BLOCK)
-    dealt = (
-        sets.join(sizes, "family")
-        .withColumn("part", F.when(parts > 1, F.pmod(F.xxhash64("node"), parts)).otherwise(0).cast("int"))
-        .withColumn("room", F.when(parts > 1, F.xxhash64("family")).otherwise(F.pmod(F.xxhash64("family"), F.lit(small))))
-    )
-    blocks = stored(
-        dealt.groupBy("room", "part").agg(F.collect_list(F.struct("family", "node", "marks", "elements", "counts")).alias("members")),
-        "blocks",
-    )
-    left = blocks.select("room", F.col("part").alias("i"), F.col("members").alias("left"))
-    right = blocks.select("room", F.col("part").alias("j"), F.col("members").alias("right"))
-    within = blocks.select(F.col("members").alias("left"), F.lit(None).cast(right.schema["right"].dataType).alias("right"))
-    across = left.join(right, "room").where("i < j").select("left", "right")
-    work = within.union(across).repartition(small + 1)
+    work = paired_blocks(sets, ["marks", "elements", "counts"], BLOCK)
     return work.mapInArrow(lambda batches: _compare(batches, threshold), "a long, b long")
 
 
