@@ -45,6 +45,7 @@ class PieceTokenizer:
         self.tokenizer.encode_special_tokens = True
         names = [self.tokenizer.id_to_token(i) for i in range(self.tokenizer.get_vocab_size())]
         self.opens = np.array([name.startswith("Ġ") for name in names])
+        self.sizes = np.array([len(name) for name in names])  # one character of a name is one byte of text
         self._forget()
 
     def _forget(self) -> None:
