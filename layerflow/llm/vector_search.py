@@ -98,6 +98,7 @@ def nearest_vectors(
     index = stored(
         nodes.groupBy(F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int").alias("shard"))
         .agg(F.collect_list(F.struct(F.col("vec_id").alias("node"), "vector")).alias("members"))
+        .repartition(shards)
         .mapInArrow(lambda batches: _graphs(batches, width, longest), GRAPH_SCHEMA),
         "small-worlds",
     )
