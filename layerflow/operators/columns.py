@@ -99,11 +99,15 @@ def map_values(
         fallback = F.lit(None if default is None else str(default)).cast("string")
     if not mapping_dict:
         return df.withColumn(column, fallback)
-    pairs: list[Column] = []
+    entries: list[Column] = []
     for key, value in mapping_dict.items():
-        pairs.append(F.lit(key).try_cast(source_type))
-        pairs.append(F.lit(None if value is None else (str(value) if text_result else value)))
-    recoded = F.try_element_at(F.create_map(*pairs), F.col(column))
+        cast = F.lit(key).try_cast(source_type)
+        # A key that the column's type cannot hold unchanged can match nothing.
+        same = cast.cast("string") == F.lit(key) if isinstance(key, str) else cast.try_cast("double") == F.lit(key).try_cast("double")
+        result = F.lit(None if value is None else (str(value) if text_result else value))
+        entries.append(F.struct(F.when(same, cast).alias("key"), result.alias("value")))
+    held = F.map_from_entries(F.filter(F.array(*entries), lambda entry: entry.key.isNotNull()))
+    recoded = F.try_element_at(held, F.col(column))
     return df.withColumn(column, F.coalesce(recoded, fallback))
 
 

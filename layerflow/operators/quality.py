@@ -37,19 +37,29 @@ def _view_lock(name: str) -> threading.RLock:
         return _VIEW_LOCKS.setdefault(name, threading.RLock())
 
 
+def _is_temp_view(spark: SparkSession, name: str) -> bool:
+    return spark.catalog.tableExists(name) and spark.catalog.getTable(name).isTemporary
+
+
 @contextmanager
 def table_view(df: DataFrame, name: str) -> Iterator[DataFrame]:
     """Make ``df`` visible as the temporary view ``name`` while a plan over it is built and run.
 
     Conditions may query the table by its own name; holding the name's lock
-    keeps another thread's table from taking the view meanwhile.
+    keeps another thread's table from taking the view meanwhile. A view that the
+    caller has under that name comes back afterwards.
     """
+    spark = df.sparkSession
     with _view_lock(name):
+        before = spark.table(name) if _is_temp_view(spark, name) else None
+        spark.catalog.dropTempView(name)
         df.createOrReplaceTempView(name)
         try:
-            yield df.sparkSession.table(name)
+            yield spark.table(name)
         finally:
-            df.sparkSession.catalog.dropTempView(name)
+            spark.catalog.dropTempView(name)
+            if before is not None:
+                before.createOrReplaceTempView(name)
 
 
 PRE_WRITE = "Pre-Write"

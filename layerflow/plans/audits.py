@@ -21,7 +21,7 @@ from layerflow.functions.text import normal_symbol, trim_white
 from layerflow.functions.time import utc_date
 from layerflow.operators.quality import Rule, count_violations, load_rules, rule_status, table_view
 from layerflow.plans import layers
-from layerflow.plans.jobs import DEFAULT_AS_OF
+from layerflow.plans.jobs import DEFAULT_AS_OF, REFRESH_ORDER, refresh, table_path
 from layerflow.sources.schemas import RULES_TABLE, SOURCE_SCHEMAS, read_source
 from layerflow.sources.storage import new_run_dir, read_partitioned, write_partitioned
 
@@ -167,31 +167,37 @@ def rejects_frame(spark: SparkSession, source_dir: str, as_of: _dt.datetime | No
 def refined_rejects(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Quarantine the dropped rows beside the refined tables, partitioned like them."""
     path = f"{warehouse or new_run_dir(spark, 'warehouse')}/refined/rejects"
-    write_partitioned(rejects_frame(spark, source_dir), path, DEFAULT_AS_OF)
+    write_partitioned(rejects_frame(spark, source_dir), path, DEFAULT_AS_OF, many_days=False)
     return read_partitioned(spark, path).select("table_name", "row_key", "reason")
 
 
-def layer_row_reconciliation(spark: SparkSession, source_dir: str, as_of: _dt.datetime | None = DEFAULT_AS_OF) -> DataFrame:
-    """Rows per source through the parsed and refined layers, and how many were dropped.
+def reconcile_layers(spark: SparkSession, source_dir: str, warehouse: str) -> DataFrame:
+    """Rows of each source, of its stored parsed table and of its stored refined table.
 
-    Parsing maps rows one to one, so the source, parsed and refined counts come
-    from one scan per source: all rows, and rows no refined check rejects.
+    Each table is counted by itself, so rows lost on the way show as a difference.
     """
     frames = []
-    for short in LAYER_SOURCES:
-        refined_name, parsed = _parsed_source(spark, source_dir, short, as_of)
+    for short, source in LAYER_SOURCES.items():
+        tables = {
+            "source_rows": read_source(spark, source_dir, source),
+            "parsed_rows": read_partitioned(spark, table_path(warehouse, f"parsed_{short}")),
+            "refined_rows": read_partitioned(spark, table_path(warehouse, f"refined_{short}")),
+        }
+        counts = {name: df.agg(F.count(F.lit(1))).scalar() for name, df in tables.items()}
         frames.append(
-            parsed.agg(
-                F.count(F.lit(1)).alias("parsed_rows"),
-                F.count_if(reject_reason(refined_name).isNull()).alias("refined_rows"),
-            ).select(
-                F.lit(short).alias("table_name"),
-                F.col("parsed_rows").alias("source_rows"),
-                "parsed_rows", "refined_rows",
-                (F.col("parsed_rows") - F.col("refined_rows")).alias("dropped_rows"),
-            )
+            spark.range(1).select(F.lit(short).alias("table_name"), *[c.alias(name) for name, c in counts.items()])
         )
-    return _union(frames)
+    return _union(frames).withColumn("dropped_rows", F.col("parsed_rows") - F.col("refined_rows"))
+
+
+def layer_row_reconciliation(
+    spark: SparkSession, source_dir: str, warehouse: str | None = None, as_of: _dt.datetime | None = DEFAULT_AS_OF
+) -> DataFrame:
+    """Row counts from the sources through the stored layers; without a warehouse the layers are built first."""
+    if warehouse is None:
+        warehouse = new_run_dir(spark, "warehouse")
+        refresh(spark, source_dir, warehouse, [t for t in REFRESH_ORDER if t.startswith(("parsed_", "refined_"))], as_of)
+    return reconcile_layers(spark, source_dir, warehouse)
 
 
 # Rules on raw loads ---------------------------------------------------------------------
@@ -222,7 +228,9 @@ def source_rule_report(spark: SparkSession, source_dir: str) -> DataFrame:
     rules = load_rules(read_source(spark, source_dir, RULES_TABLE))
     out = []
     for table_name, source in SOURCE_RULE_TABLES.items():
-        report = count_violations(read_source(spark, source_dir, source), table_name, rules.get(table_name, []))
+        report = count_violations(
+            read_source(spark, source_dir, source), table_name, rules.get(table_name, []), allow_empty=True
+        )
         out += [
             (r["table_name"], source, r["position"], r["rule_name"], r["severity"], r["failed_rows"],
              r["total_rows"], rule_status(r["severity"], r["failed_rows"]))

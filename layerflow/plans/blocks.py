@@ -233,7 +233,7 @@ def feed_violation_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Pre-write rule counts of the parsed feed, self-referencing repeat rule included; never raises."""
     rules = load_rules(read_source(spark, source_dir, RULES_TABLE)).get("parsed_credit_feed", [])
     parsed = layers.parsed_frame("parsed_credit_feed", read_source(spark, source_dir, "credit_feed"), DEFAULT_AS_OF)
-    return report_frame(spark, count_violations(parsed, "parsed_credit_feed", rules))
+    return report_frame(spark, count_violations(parsed, "parsed_credit_feed", rules, allow_empty=True))
 
 
 def parsed_credits_gate(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -23,19 +23,22 @@ from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from layerflow.operators.quality import (
     POST_WRITE,
     PRE_WRITE,
+    EmptyTableError,
     QualityGateError,
     Rule,
     count_violations,
     enforce,
     load_rules,
     report_frame,
+    rules_from_dicts,
 )
 from layerflow.plans import layers, marts
-from layerflow.sources.schemas import RULES_TABLE, SOURCE_SCHEMAS, read_source
+from layerflow.sources.schemas import RULES_TABLE, read_source
 from layerflow.sources.storage import new_run_dir, read_partitioned, read_table, write_partitioned
 
 # As-of time stamped on layer tables by the ready-made table queries: the end of
@@ -139,15 +142,59 @@ REFRESH_ORDER = [
 ]
 
 
-def table_path(warehouse: str, name: str) -> str:
-    return f"{warehouse.rstrip('/')}/{LAYER_TABLES[name].layer}/{name}"
+Tables = Mapping[str, LayerTable]
 
 
-def _read_input(spark: SparkSession, name: str, source_dir: str, warehouse: str) -> DataFrame:
-    if name in SOURCE_SCHEMAS:
+def declare_table(spec: Mapping[str, object]) -> LayerTable:
+    """A table from plain data: ``name``, ``layer``, ``inputs``, and ``steps`` or a ``transform``.
+
+    Steps apply to the only input, as :func:`apply_steps` does; a transform takes all inputs in
+    order. An input that names no declared table is a source. Steps are checked at once.
+    """
+    steps, transform = list(spec.get("steps") or []), spec.get("transform")
+    for step in steps:
+        if not callable(step) and isinstance(step[0], str) and step[0] not in layers.STEP_FUNCTIONS:
+            raise ValueError(f"{spec['name']}: unknown step {step[0]!r}")
+
+    def build(*args: object) -> DataFrame:
+        *inputs, as_of = args
+        return apply_steps(transform(*inputs) if transform else inputs[0], steps, as_of)
+
+    return LayerTable(spec["name"], spec["layer"], tuple(spec["inputs"]), build)
+
+
+def run_declared_tables(
+    spark: SparkSession,
+    specs: Sequence[Mapping[str, object]],
+    source_dir: str,
+    warehouse: str,
+    as_of: _dt.datetime | None = DEFAULT_AS_OF,
+) -> list[dict]:
+    """Build tables declared as plain data, each after its inputs, with the checks of :func:`refresh`.
+
+    Each declaration may carry ``rules``, a list of ``{name, condition, severity}``. The order
+    of the declarations doesn't matter; tables that wait for each other raise.
+    """
+    tables = {spec["name"]: declare_table(spec) for spec in specs}
+    rules = {spec["name"]: rules_from_dicts(spec.get("rules") or []) for spec in specs}
+    order: list[str] = []
+    while len(order) < len(tables):
+        ready = [n for n in tables if n not in order and all(i in order or i not in tables for i in tables[n].inputs)]
+        if not ready:
+            raise ValueError(f"tables wait for each other: {', '.join(sorted(set(tables) - set(order)))}")
+        order += ready
+    return refresh(spark, source_dir, warehouse, order, as_of, rules, tables=tables)
+
+
+def table_path(warehouse: str, name: str, tables: Tables | None = None) -> str:
+    return f"{warehouse.rstrip('/')}/{(tables or LAYER_TABLES)[name].layer}/{name}"
+
+
+def _read_input(spark: SparkSession, name: str, source_dir: str, warehouse: str, tables: Tables) -> DataFrame:
+    if name not in tables:
         return read_source(spark, source_dir, name)
     try:
-        return read_table(spark, table_path(warehouse, name))
+        return read_table(spark, table_path(warehouse, name, tables))
     except ValueError as exc:
         raise ValueError(f"input table {name} is missing; build it first") from exc
 
@@ -160,6 +207,7 @@ def run_table(
     warehouse: str,
     rules: Mapping[str, Sequence[Rule]],
     as_of: _dt.datetime | None,
+    tables: Tables = LAYER_TABLES,
 ) -> tuple[list[dict], DataFrame]:
     """Build, check, write, re-read and re-check one layer table.
 
@@ -167,8 +215,8 @@ def run_table(
     pre-write check raises before anything is written; a failed post-write
     check raises after the write, which is not undone.
     """
-    table = LAYER_TABLES[name]
-    inputs = [_read_input(spark, i, source_dir, warehouse) for i in table.inputs]
+    table = tables[name]
+    inputs = [_read_input(spark, i, source_dir, warehouse, tables) for i in table.inputs]
     df = table.build(*inputs, as_of)
     table_rules = list(rules.get(name, []))
     keep = table.layer == "curated"
@@ -177,8 +225,8 @@ def run_table(
     try:
         pre = count_violations(df, name, table_rules, PRE_WRITE)
         enforce(pre)
-        path = table_path(warehouse, name)
-        write_partitioned(df, path, as_of)
+        path = table_path(warehouse, name, tables)
+        write_partitioned(df, path, as_of, many_days=False)
     finally:
         if keep:
             df.unpersist()
@@ -209,12 +257,13 @@ def refresh(
     spark: SparkSession,
     source_dir: str,
     warehouse: str,
-    tables: Sequence[str] = tuple(REFRESH_ORDER),
+    names: Sequence[str] = tuple(REFRESH_ORDER),
     as_of: _dt.datetime | None = DEFAULT_AS_OF,
     rules: Mapping[str, Sequence[Rule]] | None = None,
     parallelism: int = 8,
+    tables: Tables = LAYER_TABLES,
 ) -> list[dict]:
-    """Build ``tables`` in dependency order and return every report row.
+    """Build the tables ``names`` in dependency order and return every report row.
 
     A table is built only after its inputs passed their post-write check.
     Tables whose inputs are all ready run as concurrent Spark jobs (up to
@@ -226,7 +275,7 @@ def refresh(
     """
     if rules is None:
         rules = load_rules(read_source(spark, source_dir, RULES_TABLE))
-    pending = list(tables)
+    pending = list(names)
     reports: dict[str, list[dict]] = {}
     errors: dict[str, QualityGateError] = {}
     done: set[str] = set()
@@ -234,17 +283,19 @@ def refresh(
 
     def build(name: str) -> tuple[str, list[dict], QualityGateError | None]:
         try:
-            rows, _ = run_table(spark, name, source_dir=source_dir, warehouse=warehouse, rules=rules, as_of=as_of)
+            rows, _ = run_table(spark, name, source_dir=source_dir, warehouse=warehouse, rules=rules, as_of=as_of, tables=tables)
             return name, rows, None
         except QualityGateError as exc:
             return name, exc.report, exc
+        except EmptyTableError as exc:
+            return name, [], QualityGateError(str(exc), [])
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         while pending:
-            blocked = [n for n in pending if any(i in failed for i in LAYER_TABLES[n].inputs)]
+            blocked = [n for n in pending if any(i in failed for i in tables[n].inputs)]
             failed.update(blocked)
             pending = [n for n in pending if n not in blocked]
-            wave = [n for n in pending if all(i not in pending for i in LAYER_TABLES[n].inputs)]
+            wave = [n for n in pending if all(i not in pending for i in tables[n].inputs)]
             if not wave:
                 break
             for name, rows, error in pool.map(build, wave):
@@ -255,8 +306,8 @@ def refresh(
                     errors[name] = error
                     failed.add(name)
             pending = [n for n in pending if n not in wave]
-    report = [row for name in tables for row in reports.get(name, [])]
-    first = next((errors[n] for n in tables if n in errors), None)
+    report = [row for name in names for row in reports.get(name, [])]
+    first = next((errors[n] for n in names if n in errors), None)
     if first is not None:
         raise QualityGateError(str(first), report)
     return report
@@ -372,6 +423,42 @@ def credit_portfolio_table(spark: SparkSession, source_dir: str) -> DataFrame:
     return build_table(spark, "credit_portfolio", source_dir)
 
 
+STATEMENT_TABLES = [
+    {
+        "name": "parsed_statements",
+        "layer": "parsed",
+        "inputs": ["loan_statements"],
+        "steps": [("round_columns", {"columns": ["amount_due", "amount_paid"], "decimals": 2}), ("stamp_ingestion", [])],
+        "rules": [{"name": "days missing", "condition": "days_past_due IS NULL", "severity": "warn"}],
+    },
+    {
+        "name": "refined_statements",
+        "layer": "refined",
+        "inputs": ["parsed_statements"],
+        "steps": [("filter_not_null", [["amount_due", "days_past_due"]])],
+        "rules": [
+            {"name": "days missing", "condition": "days_past_due IS NULL", "severity": "fail"},
+            {"name": "paid above due", "condition": "amount_paid > amount_due", "severity": "warn"},
+        ],
+    },
+    {
+        "name": "statement_summary",
+        "layer": "curated",
+        "inputs": ["refined_statements"],
+        "transform": lambda statements: statements.groupBy("credit_id").agg(
+            F.sum("amount_due").alias("total_due"), F.sum("amount_paid").alias("total_paid")
+        ),
+        "rules": [{"name": "nothing paid", "condition": "total_paid IS NULL OR total_paid = 0", "severity": "warn"}],
+    },
+]
+
+
+def statement_tables_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rule report of the loan statement tables, built from their declarations."""
+    report = run_declared_tables(spark, STATEMENT_TABLES, source_dir, new_run_dir(spark, "warehouse"))
+    return report_frame(spark, report)
+
+
 def full_refresh_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Full refresh into a fresh warehouse; the combined rule report."""
     return full_refresh(spark, source_dir)

@@ -58,11 +58,26 @@ def add_date_partitions(df: DataFrame, as_of: _dt.datetime | None = None) -> Dat
     )
 
 
-def write_partitioned(df: DataFrame, path: str, as_of: _dt.datetime | None = None) -> DataFrame:
-    """Replace the whole table at ``path``, partitioned by date; return the widened frame."""
+def gathered_by(df: DataFrame, *columns: str) -> DataFrame:
+    """Bring the rows of each partition together before a partitioned write.
+
+    Late rows put many days into every task; without this each task would write a file per
+    day. Adaptive execution still splits a large day into several tasks.
+    """
+    return df.hint("rebalance", *columns)
+
+
+def write_partitioned(
+    df: DataFrame, path: str, as_of: _dt.datetime | None = None, many_days: bool = True
+) -> DataFrame:
+    """Replace the whole table at ``path``, partitioned by date; return the widened frame.
+
+    ``many_days`` gathers the rows of each day first; leave it out where all rows carry one
+    date, which needs no shuffle.
+    """
     widened = add_date_partitions(df, as_of)
     (
-        widened.write.mode("overwrite")
+        (gathered_by(widened, *PARTITION_COLUMNS) if many_days else widened).write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .partitionBy(*PARTITION_COLUMNS)
         .parquet(path)
@@ -74,7 +89,8 @@ def replace_partitions(df: DataFrame, path: str, as_of: _dt.datetime | None = No
     """Replace only the date partitions present in ``df``; other days stay untouched."""
     widened = add_date_partitions(df, as_of)
     (
-        widened.write.mode("overwrite")
+        gathered_by(widened, *PARTITION_COLUMNS)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*PARTITION_COLUMNS)
         .parquet(path)

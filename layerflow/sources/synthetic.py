@@ -116,32 +116,36 @@ def generate_market(
     )
 
 
-# Ready-made jobs: generate a stand-in as large as the table it replaces, write it
-# as an unpartitioned source in a fresh folder and read it back.
+# Ready-made jobs: generate a stand-in with the columns of the table it replaces, write
+# it as an unpartitioned source in a fresh folder and read it back.
 SYNTHETIC_AS_OF = _dt.datetime(2026, 10, 31, tzinfo=_dt.timezone.utc)
 
 
-def _write_source(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
-    path = new_run_dir(spark, label)
-    write_parquet(df, path)
+def _stand_in(spark: SparkSession, source_dir: str, name: str, rows: DataFrame) -> DataFrame:
+    """Generated rows under the column names and types of a source table, stored."""
+    schema = read_source(spark, source_dir, name).schema
+    path = new_run_dir(spark, name)
+    write_parquet(rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]), path)
     return read_table(spark, path)
 
 
-def synthetic_clients(spark: SparkSession, source_dir: str) -> DataFrame:
-    rows = read_source(spark, source_dir, "borrowers").count()
-    return _write_source(spark, generate_clients(spark, rows, as_of=SYNTHETIC_AS_OF), "borrowers")
+def synthetic_clients(spark: SparkSession, source_dir: str, rows: int = 200, seed: int = DEFAULT_SEED) -> DataFrame:
+    """A generated clients source with the schema of ``borrowers``."""
+    return _stand_in(spark, source_dir, "borrowers", generate_clients(spark, rows, seed, SYNTHETIC_AS_OF))
 
 
-def synthetic_collaterals(spark: SparkSession, source_dir: str) -> DataFrame:
-    rows = read_source(spark, source_dir, "collaterals").count()
-    return _write_source(spark, generate_collaterals(spark, rows, as_of=SYNTHETIC_AS_OF), "collaterals")
+def synthetic_collaterals(spark: SparkSession, source_dir: str, rows: int = 500, seed: int = DEFAULT_SEED) -> DataFrame:
+    """A generated collaterals source with the schema of ``collaterals``."""
+    return _stand_in(
+        spark, source_dir, "collaterals", generate_collaterals(spark, rows, seed=seed, as_of=SYNTHETIC_AS_OF)
+    )
 
 
-def synthetic_credits(spark: SparkSession, source_dir: str) -> DataFrame:
-    rows = read_source(spark, source_dir, "credits").count()
-    return _write_source(spark, generate_credits(spark, rows, as_of=SYNTHETIC_AS_OF), "credits")
+def synthetic_credits(spark: SparkSession, source_dir: str, rows: int = 1000, seed: int = DEFAULT_SEED) -> DataFrame:
+    """A generated credits source with the schema of ``credits``."""
+    return _stand_in(spark, source_dir, "credits", generate_credits(spark, rows, seed=seed, as_of=SYNTHETIC_AS_OF))
 
 
-def synthetic_market(spark: SparkSession, source_dir: str) -> DataFrame:
-    rows = read_source(spark, source_dir, "market_ticks").count()
-    return _write_source(spark, generate_market(spark, rows, as_of=SYNTHETIC_AS_OF), "market_ticks")
+def synthetic_market(spark: SparkSession, source_dir: str, rows: int = 200, seed: int = DEFAULT_SEED) -> DataFrame:
+    """A generated quotes source with the schema of ``market_ticks``."""
+    return _stand_in(spark, source_dir, "market_ticks", generate_market(spark, rows, seed, SYNTHETIC_AS_OF))
