@@ -75,9 +75,20 @@ def _subwords(encoder: PieceTokenizer, texts: TextSlice) -> tuple[np.ndarray, np
     return with_end_ids(*encoder.encode(texts))
 
 
-def train_on_sample(docs: DataFrame, fit_documents: int, fit_chars: int, tokenizer: str | None) -> AttentionModel:
-    """Train the attention model on at most ``fit_documents`` texts of at most ``fit_chars`` characters."""
-    rows = docs.where(F.length("text") <= fit_chars).select("text", F.xxhash64("text").alias("place")).orderBy("place", "text")
+def train_on_sample(
+    docs: DataFrame, documents: int, fit_documents: int, fit_chars: int, tokenizer: str | None
+) -> AttentionModel:
+    """Train the attention model on at most ``fit_documents`` texts of at most ``fit_chars`` characters.
+
+    ``documents`` is the number of rows to draw from: only about twice the wanted rows are ranked.
+    """
+    place = F.pmod(F.xxhash64("text", "doc_id"), F.lit(1 << 30))
+    rows = (
+        docs.withColumn("place", place)
+        .where((F.col("place") < (1 << 30) * min(1.0, 2 * fit_documents / max(1, documents))) & (F.length("text") <= fit_chars))
+        .select("text", "place")
+        .orderBy("place", "text")
+    )
     texts = rows.limit(fit_documents).toArrow()["text"]
     encoder = piece_tokenizer(tokenizer)
     ids, bounds = [np.zeros(0, dtype=np.uint32)], [np.zeros(1, dtype=np.int64)]
@@ -155,12 +166,12 @@ def score_texts(
     most frequent words travel with the tasks; other words meet theirs in a join.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"), learn.alias("learn"))
-    training = docs.where("learn").select("text")
+    training = docs.where("learn").select("doc_id", "text")
     words = stored(
-        training.mapInArrow(_word_counts, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "word-counts"
+        training.select("text").mapInArrow(_word_counts, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "word-counts"
     )
     known = _held_counts(words, held_words)
-    model = train_on_sample(training, fit_documents, fit_chars, tokenizer)
+    model = train_on_sample(training, known.ends, fit_documents, fit_chars, tokenizer)
     scored = stored(
         docs.select("doc_id", "text").mapInArrow(
             lambda batches: _score(batches, model, known, tokenizer),
