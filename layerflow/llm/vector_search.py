@@ -13,9 +13,10 @@ from layerflow.llm.small_world import SmallWorld, build, level_lengths, search
 from layerflow.llm.stored import stored
 from layerflow.llm.vectors import matrix, usable_vectors
 
-SHARD_VECTORS = 2048
+SHARD_VECTORS = 8192
 QUERY_BLOCK = 512
-BEAM = 128
+SHARDS_TOGETHER = 16
+BEAM = 160
 
 GRAPH_SCHEMA = "shard int, nodes array<long>, vectors binary, place array<int>, sizes array<int>, links array<int>, neighbours binary"
 
@@ -30,7 +31,7 @@ def _graphs(batches: Iterator[pa.RecordBatch], width: int, longest: float) -> It
             values = [
                 (batch.column("shard")[row].as_py(), pa.int32()),
                 (members.field("node").to_pylist(), pa.list_(pa.int64())),
-                (vectors.tobytes(), pa.binary()),
+                (vectors.astype(np.float32).tobytes(), pa.binary()),
                 (graph.order.tolist(), pa.list_(pa.int32())),
                 ([len(layer) for layer in graph.layers], pa.list_(pa.int32())),
                 ([layer.shape[1] for layer in graph.layers], pa.list_(pa.int32())),
@@ -41,30 +42,39 @@ def _graphs(batches: Iterator[pa.RecordBatch], width: int, longest: float) -> It
 
 
 def _searched(batches: Iterator[pa.RecordBatch], width: int, longest: float, count: int, beam: int) -> Iterator[pa.RecordBatch]:
-    """The best nodes of one shard for one block of queries."""
+    """The best nodes for each query over the shards that a batch brings; partial results merge later."""
     for batch in batches:
-        for row in range(batch.num_rows):
-            shard = {name: batch.column(name)[row].as_py() for name in ("nodes", "vectors", "place", "sizes", "links", "neighbours")}
-            vectors = np.frombuffer(shard["vectors"]).reshape(-1, width)
-            flat, layers, start = np.frombuffer(shard["neighbours"], dtype=np.int32), [], 0
-            for size, links in zip(shard["sizes"], shard["links"], strict=True):
-                layers.append(flat[start : start + size * links].reshape(size, links).astype(np.int64))
-                start += size * links
-            place = np.array(shard["place"])
-            graph = SmallWorld(level_lengths(vectors, longest)[place].astype(np.float32), place, layers)
-            members = batch.column("queries")[row].values
-            queries = matrix(members.field("vector"), width)
-            found = search(graph, np.column_stack([queries, np.zeros(len(queries))]), count, beam)
-            query, rank = np.nonzero(found >= 0)
-            hit = found[query, rank]
-            scores = np.einsum("ij,ij->i", queries[query], vectors[hit])
-            nodes = np.array(shard["nodes"], dtype=np.int64)
+        found = [_shard_hits(batch, row, width, longest, count, beam) for row in range(batch.num_rows)]
+        if found:
+            query, node, score = (np.concatenate(part) for part in zip(*found, strict=True))
+            order = np.lexsort([node, -score, query])
+            query, node, score = query[order], node[order], score[order]
+            _, first, size = np.unique(query, return_index=True, return_counts=True)
+            best = np.arange(len(query)) - np.repeat(first, size) < count
             yield pa.RecordBatch.from_arrays(
-                [members.field("query_id").take(pa.array(query)), pa.array(nodes[hit]), pa.array(scores)],
-                names=["query_id", "node", "score"],
+                [pa.array(query[best]), pa.array(node[best]), pa.array(score[best])], names=["query_id", "node", "score"]
             )
 
 
+def _shard_hits(batch: pa.RecordBatch, row: int, width: int, longest: float, count: int, beam: int):
+    """Query ids, nodes and scores of what one block of queries finds in one shard."""
+    shard = {name: batch.column(name)[row].as_py() for name in ("nodes", "vectors", "place", "sizes", "links", "neighbours")}
+    vectors = np.frombuffer(shard["vectors"], dtype=np.float32).reshape(-1, width).astype(np.float64)
+    flat, layers, start = np.frombuffer(shard["neighbours"], dtype=np.int32), [], 0
+    for size, links in zip(shard["sizes"], shard["links"], strict=True):
+        layers.append(flat[start : start + size * links].reshape(size, links).astype(np.int64))
+        start += size * links
+    place = np.array(shard["place"])
+    graph = SmallWorld(level_lengths(vectors, longest)[place].astype(np.float32), place, layers)
+    members = batch.column("queries")[row].values
+    queries = matrix(members.field("vector"), width)
+    found = search(graph, np.column_stack([queries, np.zeros(len(queries))]), count, beam)
+    query, rank = np.nonzero(found >= 0)
+    hit = found[query, rank]
+    ids = members.field("query_id").to_numpy(zero_copy_only=False)
+    return ids[query], np.array(shard["nodes"], dtype=np.int64)[hit], np.einsum("ij,ij->i", queries[query], vectors[hit])
+
+
 def nearest_vectors(
     queries: DataFrame, vectors: DataFrame, count: int = 20, shard_vectors: int = SHARD_VECTORS, beam: int = BEAM
 ) -> DataFrame:
@@ -78,8 +88,10 @@ def nearest_vectors(
 
     Equal vectors are indexed once, under their smallest id, and told apart at the end. Shards
     of about ``shard_vectors`` get a hierarchical navigable small-world graph each, stored as
-    flat arrays; a block of queries against one shard is one unit of work. A wider ``beam``
-    finds more and takes longer: the default finds over 98% in random 64-dimensional vectors.
+    flat arrays. A task takes a block of queries through several shards and passes on only
+    the best of them all. Searching a shard takes little longer when it is larger, but building
+    its graph does. A wider ``beam`` finds more and takes longer: the default finds about 98%
+    in random 64-dimensional vectors.
     """
     usable = stored(usable_vectors(vectors).dropDuplicates(["vec_id"]), "vectors")
     asked = usable_vectors(queries).dropDuplicates(["vec_id"]).select(F.col("vec_id").alias("query_id"), "vector")
@@ -104,6 +116,7 @@ def nearest_vectors(
     )
     asked = stored(asked, "queries")
     blocks = max(1, -(-asked.count() // QUERY_BLOCK))
+    groups = -(-shards // SHARDS_TOGETHER)
     work = (
         asked.groupBy(F.pmod(F.xxhash64("query_id"), F.lit(blocks)).alias("block"))
         .agg(F.collect_list(F.struct("query_id", "vector")).alias("queries"))
@@ -111,7 +124,8 @@ def nearest_vectors(
     )
     hits = (
         work.join(index, "shard")
-        .repartition(shards * blocks)
+        .withColumn("together", F.col("shard") % groups)
+        .repartition(4 * groups * blocks, "block", "together")
         .mapInArrow(
             lambda batches: _searched(batches, width, longest, count + 1, beam), "query_id long, node long, score double"
         )
