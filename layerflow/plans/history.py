@@ -9,7 +9,6 @@ rows count by their stamped time, never by their place in a file.
 from __future__ import annotations
 
 import datetime as _dt
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,6 +19,7 @@ from layerflow.operators.columns import timestamp_literal
 from layerflow.operators.latest import latest_per_key
 from layerflow.sources.schemas import read_source
 from layerflow.sources.storage import new_run_dir, read_table
+from layerflow.sources.versions import commit_version, current_version
 
 # Tie-breaks when two versions share the latest load time.
 CLIENT_ORDER = ["ingestion_date", "income", "loan_count", "address"]
@@ -71,7 +71,8 @@ def upsert_table(spark: SparkSession, path: str, batch: DataFrame) -> DataFrame:
     Each merge writes a new folder of its own and only then appends a row to
     the table's version log, so the previous version stays current and
     readable until the new one is complete, and a stopped merge changes
-    nothing that readers see.
+    nothing that readers see. A merge that another one has overtaken raises
+    ``VersionConflictError`` rather than undoing its work.
     """
     version, folder = current_version(spark, path)
     if folder is None:
@@ -80,25 +81,6 @@ def upsert_table(spark: SparkSession, path: str, batch: DataFrame) -> DataFrame:
     return commit_version(spark, path, merged, version + 1)
 
 
-def commit_version(spark: SparkSession, path: str, df: DataFrame, version: int) -> DataFrame:
-    """Write ``df`` as version ``version`` of the table at ``path`` and record it as current."""
-    folder = f"{path}/v{version}-{uuid.uuid4().hex[:12]}"
-    df.write.mode("errorifexists").parquet(folder)
-    log = spark.createDataFrame([(version, folder)], "version int, folder string")
-    log.write.mode("append").parquet(f"{path}/versions")
-    return read_table(spark, folder)
-
-
-def current_version(spark: SparkSession, path: str) -> tuple[int, str | None]:
-    """The latest committed version number and folder of a versioned table (``-1, None`` when none)."""
-    try:
-        log = read_table(spark, f"{path}/versions")
-    except ValueError:
-        return -1, None
-    latest = log.orderBy(F.col("version").desc()).select("version", "folder").first()
-    return (-1, None) if latest is None else (int(latest.version), latest.folder)
-
-
 def upsert_clients(spark: SparkSession, source_dir: str, cutoff: _dt.datetime = UPSERT_CUTOFF) -> DataFrame:
     """Current clients loaded before ``cutoff``, then the later load merged in."""
     borrowers = read_source(spark, source_dir, "borrowers")
@@ -112,19 +94,20 @@ def upsert_clients(spark: SparkSession, source_dir: str, cutoff: _dt.datetime =
 
 def portfolio_delta_frame(credits: DataFrame, cut: _dt.datetime = DELTA_CUT) -> DataFrame:
     """Per borrower: balance before the cut, balance now, the change and new loans."""
-    before = latest_credits(credits.where(F.col("ingestion_date") < timestamp_literal(cut)))
-    after = latest_credits(credits)
-    before_sums = before.groupBy("client_id").agg(F.sum("balance").alias("balance_before"))
-    known = before.select("credit_id", F.lit(True).alias("_known"))
-    after_sums = (
-        after.join(known, "credit_id", "left")
+    version = F.struct(*CREDIT_ORDER, "client_id", "amount")
+    loans = credits.groupBy("credit_id").agg(
+        F.max(version).alias("now"),
+        F.max(F.when(F.col("ingestion_date") < timestamp_literal(cut), version)).alias("then"),
+    )
+    # A loan counts for its borrower of each time, who may have changed.
+    then = F.struct(F.col("then.client_id").alias("client_id"), F.col("then.balance").alias("before"), F.lit(None).cast("double").alias("after"), F.lit(0).alias("new"))
+    now = F.struct(F.col("now.client_id").alias("client_id"), F.lit(None).cast("double").alias("before"), F.col("now.balance").alias("after"), (F.col("then").isNull() | F.col("credit_id").isNull()).cast("int").alias("new"))
+    sides = F.when(F.col("then").isNull(), F.array(now)).otherwise(F.array(then, now))
+    joined = (
+        loans.select(F.inline(sides))
         .groupBy("client_id")
-        .agg(
-            F.sum("balance").alias("balance_after"),
-            F.count_if(F.col("_known").isNull()).alias("new_loans"),
-        )
+        .agg(F.sum("before").alias("balance_before"), F.sum("after").alias("balance_after"), F.sum("new").alias("new_loans"))
     )
-    joined = after_sums.join(before_sums, "client_id", "full")
     b0 = F.coalesce(F.col("balance_before"), F.lit(0.0))
     b1 = F.coalesce(F.col("balance_after"), F.lit(0.0))
     return joined.select(

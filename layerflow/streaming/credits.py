@@ -8,6 +8,7 @@ at any point without losing or repeating rows.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +21,16 @@ from layerflow.plans.jobs import apply_steps
 from layerflow.plans.transforms import CREDIT_TYPING
 from layerflow.sources.schemas import RULES_TABLE, SOURCE_SCHEMAS, read_source
 from layerflow.sources.storage import PARTITION_COLUMNS, add_date_partitions, new_run_dir, read_table
-from layerflow.streaming.runner import exact_file, read_stream, replace_snapshot, run_available, write_batch
+from layerflow.sources.versions import read_current
+from layerflow.streaming.runner import (
+    compact,
+    exact_file,
+    log_folder,
+    read_stream,
+    replace_snapshot,
+    run_available,
+    write_batch,
+)
 
 PARSED_CREDIT_COLUMNS = [
     "credit_id", "client_id", "amount", "balance", "status", "ingestion_date", "year", "month", "day",
@@ -80,17 +90,25 @@ def credit_exposure_stream(
 
     The streaming aggregate is keyed by ``credit_id`` (a loan has few versions),
     so a borrower holding a tenth of all loans never becomes one hot state key.
+    :func:`compact_loans` reduces the log to one row per loan.
     """
+    loans = f"{log_folder(spark, log)}/loans"
     stream = read_stream(spark, landing, SOURCE_SCHEMAS["credits"], max_files_per_trigger)
     latest = latest_per_key(stream, "credit_id", CREDIT_ORDER)
     run_available(
-        latest.writeStream.outputMode("update").foreachBatch(lambda df, i: write_batch(df, i, log)), checkpoint
+        latest.writeStream.outputMode("update").foreachBatch(lambda df, i: write_batch(df, i, loans)), checkpoint
     )
 
 
-def exposure_from_log(log: DataFrame) -> DataFrame:
+def compact_loans(spark: SparkSession, log: str) -> None:
+    """Keep only the latest state of every loan in a log; run it between runs of the stream."""
+    compact(spark, log, {"loans": lambda loans: latest_per_key(loans, "credit_id", CREDIT_ORDER)})
+
+
+def exposure_from_log(spark: SparkSession, log: str) -> DataFrame:
     """Per borrower: current loans and the sums of their latest amounts and balances."""
-    current = latest_per_key(log.drop("batch_id"), "credit_id", CREDIT_ORDER)
+    loans = read_table(spark, f"{log_folder(spark, log)}/loans").drop("batch_id")
+    current = latest_per_key(loans, "credit_id", CREDIT_ORDER)
     return current.groupBy("client_id").agg(
         F.count(F.lit(1)).alias("loans"),
         F.sum("amount").alias("total_amount"),
@@ -101,7 +119,7 @@ def exposure_from_log(log: DataFrame) -> DataFrame:
 def stream_credit_exposure(spark: SparkSession, source_dir: str) -> DataFrame:
     run = new_run_dir(spark, "stream-credit-exposure")
     credit_exposure_stream(spark, exact_file(source_dir, "credits"), f"{run}/loans", f"{run}/checkpoint")
-    return exposure_from_log(read_table(spark, f"{run}/loans"))
+    return exposure_from_log(spark, f"{run}/loans")
 
 
 # Running rule counts --------------------------------------------------------------------
@@ -117,8 +135,12 @@ def rule_counts_stream(
     """Running counts of bad rows per rule, and of all rows, over the raw stream.
 
     One global streaming aggregate of ``count_if`` per rule; its state is a
-    handful of counters, whatever the stream's size.
+    handful of counters, whatever the stream's size. A rule that queries tables
+    can't be counted on a stream and raises ``ValueError``.
     """
+    querying = [rule.name for rule in rules if re.search(r"\(\s*(select|with|from|table|values)\b", rule.condition, re.IGNORECASE)]
+    if querying:
+        raise ValueError(f"rules with subqueries can't be counted on a stream: {', '.join(querying)}")
     stream = read_stream(spark, landing, SOURCE_SCHEMAS["credits"], max_files_per_trigger)
     counts = stream.agg(
         F.count(F.lit(1)).alias("total_rows"),
@@ -146,7 +168,7 @@ def stream_rule_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     run = new_run_dir(spark, "stream-rule-counts")
     rules = load_rules(read_source(spark, source_dir, RULES_TABLE)).get("parsed_credits", [])
     rule_counts_stream(spark, exact_file(source_dir, "credits"), f"{run}/counts", f"{run}/checkpoint", rules)
-    return rule_report(read_table(spark, f"{run}/counts"), rules)
+    return rule_report(read_current(spark, f"{run}/counts"), rules)
 
 
 # Reference SQL (DuckDB) of the final results over the whole credits table.

@@ -14,6 +14,7 @@ and no quote is ever dropped for being late.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,9 +24,19 @@ from layerflow.plans import layers, marts
 from layerflow.plans.jobs import DEFAULT_AS_OF
 from layerflow.sources.schemas import SOURCE_SCHEMAS
 from layerflow.sources.storage import new_run_dir, read_table
-from layerflow.streaming.runner import exact_file, read_stream, replace_snapshot, run_available, write_batch
+from layerflow.sources.versions import read_current
+from layerflow.streaming.runner import (
+    compact,
+    exact_file,
+    log_folder,
+    read_stream,
+    replace_snapshot,
+    run_available,
+    write_batch,
+)
 
 QUOTE_KEY = ["market_id", "ingestion_date", "load_day"]
+LATENESS_DAYS = 31
 
 
 def new_quotes(batch: DataFrame, seen_path: str, batch_id: int) -> DataFrame:
@@ -34,9 +45,11 @@ def new_quotes(batch: DataFrame, seen_path: str, batch_id: int) -> DataFrame:
     unique = batch.distinct().withColumn("load_day", utc_date(F.col("ingestion_date")))
     days = [r.load_day for r in unique.select("load_day").distinct().collect()]
     try:
-        stored = read_table(spark, seen_path)
-    except ValueError:
-        return unique
+        stored = spark.read.parquet(seen_path)
+    except AnalysisException as exc:
+        if exc.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return unique  # nothing stored yet
     earlier = stored.where(F.col("load_day").isin(days) & (F.col("batch_id") != batch_id)).select(*QUOTE_KEY)
     return unique.join(earlier, QUOTE_KEY, "left_anti")
 
@@ -60,7 +73,7 @@ def market_insights_stream(
 def stream_market_insights(spark: SparkSession, source_dir: str) -> DataFrame:
     run = new_run_dir(spark, "stream-market-insights")
     market_insights_stream(spark, exact_file(source_dir, "market_ticks"), f"{run}/table", f"{run}/checkpoint")
-    return read_table(spark, f"{run}/table")
+    return read_current(spark, f"{run}/table")
 
 
 # Hourly windows -------------------------------------------------------------------------
@@ -72,9 +85,10 @@ def hourly_quotes_stream(
 
     Each micro-batch stores the keys of its new quotes (by load day) and the
     partial window aggregates they make (count, sum, min, max per symbol and
-    hour); :func:`windows_from_log` merges the partials.  Window state is thus
-    on storage, bounded per day, not held in memory.
+    hour); :func:`hourly_quotes` merges the partials.  Window state is thus on
+    storage, not held in memory; :func:`compact_hourly_quotes` bounds it.
     """
+    log = log_folder(spark, log)
     stream = read_stream(spark, landing, SOURCE_SCHEMAS["market_ticks"], max_files_per_trigger)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -110,10 +124,35 @@ def windows_from_log(partials: DataFrame) -> DataFrame:
     )
 
 
+def hourly_quotes(spark: SparkSession, log: str) -> DataFrame:
+    """The windows that a log holds."""
+    return windows_from_log(read_table(spark, f"{log_folder(spark, log)}/windows"))
+
+
+def compact_hourly_quotes(spark: SparkSession, log: str, lateness_days: int = LATENESS_DAYS) -> None:
+    """Merge the partial windows of a log and forget quotes seen more than ``lateness_days`` before the newest.
+
+    Run it between runs of the stream, say once a day. A quote that arrives later than that
+    still counts in its hour; only a repeat of one is no longer recognised.
+    """
+
+    def recent(seen: DataFrame) -> DataFrame:
+        newest = seen.agg(F.max("load_day")).first()[0]
+        return seen.where(F.col("load_day").isNull() | (F.col("load_day") >= F.date_sub(F.lit(newest), lateness_days)))
+
+    def merged(partials: DataFrame) -> DataFrame:
+        return partials.groupBy("symbol", "window_start").agg(
+            F.sum("n").alias("n"), F.sum("total").alias("total"), F.min("low").alias("low"), F.max("high").alias("high")
+        )
+
+    compact(spark, log, {"seen": recent, "windows": merged}, ["load_day"])
+
+
 def stream_hourly_quotes(spark: SparkSession, source_dir: str) -> DataFrame:
     run = new_run_dir(spark, "stream-hourly-quotes")
-    hourly_quotes_stream(spark, exact_file(source_dir, "market_ticks"), run, f"{run}/checkpoint")
-    return windows_from_log(read_table(spark, f"{run}/windows"))
+    hourly_quotes_stream(spark, exact_file(source_dir, "market_ticks"), f"{run}/log", f"{run}/checkpoint")
+    compact_hourly_quotes(spark, f"{run}/log")
+    return hourly_quotes(spark, f"{run}/log")
 
 
 # Exactly-once de-duplication ------------------------------------------------------------
