@@ -212,7 +212,7 @@ def exposure_by_segment_frame(credits: DataFrame, borrowers: DataFrame) -> DataF
     per_client = _with_client(loans_per_client(latest_credits(credits)), latest_clients(borrowers), "corporate")
     tagged = per_client.withColumn("segment", segment_of(F.col("corporate")))
     grouped = tagged.rollup("segment").agg(
-        F.count_distinct("client_id").alias("borrowers"),
+        F.count("client_id").alias("borrowers"),
         F.sum("loans").cast("bigint").alias("loans"),
         F.sum("total_amount").alias("total_amount"),
         F.sum("total_balance").alias("total_balance"),
@@ -242,7 +242,7 @@ def exposure_by_city_frame(credits: DataFrame, borrowers: DataFrame) -> DataFram
         per_client.withColumn("city", city_of(F.col("address")))
         .groupBy("city")
         .agg(
-            F.count_distinct("client_id").alias("borrowers"),
+            F.count("client_id").alias("borrowers"),
             F.sum("loans").cast("bigint").alias("loans"),
             F.sum("total_balance").alias("total_balance"),
         )
