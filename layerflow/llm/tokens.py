@@ -4,12 +4,14 @@ The byte-level tokenizer splits text before it merges, and never merges across a
 single space between two visible characters, from a letter to a punctuation mark
 or across a line end. Texts are cut there, each distinct piece is encoded once per
 worker and the ids are put back together, which gives exactly the ids of the whole
-text.
+text. Special tokens spelled out in a text, such as ``<|endoftext|>``, keep their own id
+and are pieces of their own.
 """
 
 from __future__ import annotations
 
 import os
+import re
 from functools import lru_cache
 from itertools import pairwise
 
@@ -42,7 +44,8 @@ class PieceTokenizer:
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        special = [token.content.encode() for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = re.compile(b"|".join(re.escape(x) for x in sorted(special, key=len, reverse=True)) or b"(?!)")
         names = [self.tokenizer.id_to_token(i) for i in range(self.tokenizer.get_vocab_size())]
         self.opens = np.array([name.startswith("Ġ") for name in names])
         self.sizes = np.array([len(name) for name in names])  # one character of a name is one byte of text
@@ -54,6 +57,12 @@ class PieceTokenizer:
         self.length = np.zeros(0, dtype=np.int64)
         self.ids = np.zeros(0, dtype=np.uint32)
 
+    def _special_tokens(self, texts: TextSlice) -> np.ndarray:
+        """Start and end of every special token spelled out inside one text."""
+        spans = np.array([x.span() for x in self.special.finditer(texts.data)], dtype=np.int64).reshape(-1, 2)
+        first, last = (np.searchsorted(texts.offsets, x, side="right") for x in (spans[:, 0], spans[:, 1] - 1))
+        return spans[first == last]
+
     def encode(self, texts: TextSlice) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the slice end to end, and where each text's ids start and end."""
         data = texts.data
@@ -67,15 +76,19 @@ class PieceTokenizer:
             line_end = data == 0x0A
             cut[1:] |= _LETTER[data[:-1]] & _MARK[data[1:]] | _VISIBLE[data[:-1]] & line_end[1:]
             cut[2:] |= _VISIBLE[data[:-2]] & line_end[1:-1] & _LETTER[data[2:]]
-        for near in (-1, 0, 1):  # a text's first characters are never a cut, nor the end of the one before
-            cut[np.clip(filled + near, 0, len(data) - 1)] = False
-        cut[filled] = True
+        special = self._special_tokens(texts)
+        for start, end in special:
+            cut[start:end] = False
+        borders = np.union1d(filled, special[special < len(data)])
+        for near in (-1, 0, 1):  # the first characters after a border are never a cut, nor the last one before it
+            cut[np.clip(borders + near, 0, len(data) - 1)] = False
+        cut[borders] = True
         starts = np.flatnonzero(cut)
         ends = np.append(starts[1:], len(data))
         place = np.arange(len(data)) - np.repeat(starts, ends - starts)
         pieces = mix(np.add.reduceat(_CODES[data] * _POWERS[place & 4095], starts) + (ends - starts).astype(np.uint64))
         distinct, first, which = np.unique(pieces, return_index=True, return_inverse=True)
-        self._learn(distinct, starts[first], ends[first], data, filled)
+        self._learn(distinct, starts[first], ends[first], data, borders)
         slot = np.searchsorted(self.known, distinct)[which]
         lengths = self.length[slot]
         before = np.cumsum(lengths) - lengths
@@ -83,7 +96,7 @@ class PieceTokenizer:
         bounds = np.append(before, len(ids))
         return ids, bounds[np.searchsorted(starts, texts.offsets)]
 
-    def _learn(self, pieces: np.ndarray, starts: np.ndarray, ends: np.ndarray, data: np.ndarray, filled: np.ndarray) -> None:
+    def _learn(self, pieces: np.ndarray, starts: np.ndarray, ends: np.ndarray, data: np.ndarray, borders: np.ndarray) -> None:
         """Encode the pieces not seen before."""
         if len(self.known) > CACHED_PIECES:
             self._forget()
@@ -95,7 +108,7 @@ class PieceTokenizer:
             return
         raw = data.tobytes()
         spaces = np.concatenate([[0], np.cumsum(data == 0x20)])
-        edge = np.isin(starts, filled) | np.isin(ends, filled) | (ends == len(data)) | (data[starts] != 0x20) | (spaces[ends] - spaces[starts] != 1)
+        edge = np.isin(starts, borders) | np.isin(ends, borders) | (ends == len(data)) | (data[starts] != 0x20) | (spaces[ends] - spaces[starts] != 1)
         alone, inner = np.flatnonzero(edge), np.flatnonzero(~edge)
         # The others start with their only space, so many are encoded as one text and told apart by it.
         joined = [b"".join(raw[starts[k] : ends[k]] for k in inner[i : i + 500]).decode() for i in range(0, len(inner), 500)]

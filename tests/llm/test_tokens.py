@@ -14,10 +14,10 @@ from layerflow.llm.words import text_slices
 def test_same_ids_as_whole_texts(data_root):
     path = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     whole = Tokenizer.from_file(path)
-    whole.encode_special_tokens = True
     rng = random.Random(5)
     parts = [" ", "  ", "\n", " \n", "\t ", "a", "it's", "the", "é", "ß", "日本", "　", " ", " ", "0", "12", "!", "...", "🙂", "«", "<|endoftext|>", "\x85", "\x1c", "'", "à"]
-    texts = ["", " ", "  a", "a ", None, "a b", " a b "] + ["".join(rng.choices(parts, k=rng.randrange(1, 40))) for _ in range(3000)]
+    # All texts are made up for this test.
+    texts = ["", " ", "  a", "a ", None, "a b", " a b ", "x <|endof", "text|> y", "a  <|endoftext|>\n b", "<|endoftext|><|endoftext|>'s"] + ["".join(rng.choices(parts, k=rng.randrange(1, 40))) for _ in range(3000)]
     pieces = PieceTokenizer(path)
     got = [x for s in text_slices(pa.array(texts), 5000) for x in ids_per_text(*pieces.encode(s))]
     assert len(got) == len(texts)
