@@ -41,6 +41,20 @@ def test_links_match_all_pairs(spark):
     assert vector_links(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_links_inside_a_dense_cluster_are_found(spark):
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(40_000, 64)) / 8
+    x[:, 0] += 2  # any two have a cosine of about 0.8
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    away = rng.normal(size=(400, 64))
+    away -= (away * x[:400]).sum(axis=1, keepdims=True) * x[:400]
+    away /= np.linalg.norm(away, axis=1, keepdims=True)
+    x = np.vstack([x, 0.955 * x[:400] + np.sqrt(1 - 0.955**2) * away])
+    vectors = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(x.astype(np.float32))], SCHEMA)
+    found = vector_links(vectors).where("vec_id >= 40000 AND component_id <= vec_id - 40000 AND n_links > 0").count()
+    assert found >= 396
+
+
 @pytest.mark.parametrize("scale", [False, True])
 def test_search_finds_the_nearest(spark, scale):
     x = _vectors(2500, 500, seed=1)
