@@ -80,16 +80,44 @@ def log_chances(model: AttentionModel, stream: Stream, windows: int = 2048) -> n
     return np.log10(np.maximum(out * model.share[stream.next_ids], 1e-30))
 
 
-def train(stream: Stream, vocabulary: int, steps: int = 150, batch: int = 512, rate: float = 0.05, seed: int = 0) -> AttentionModel:
-    """Count what follows each subword, then learn where to attend by gradient steps on random windows."""
-    counts = np.bincount(stream.next_ids, minlength=vocabulary).astype(np.float64)
-    kind = np.full(vocabulary, CLASSES - 1, dtype=np.int64)
+def classes_of(counts: np.ndarray) -> np.ndarray:
+    """The class of every subword: the most frequent have their own, the last holds the others."""
+    kind = np.full(len(counts), CLASSES - 1, dtype=np.int64)
     frequent = np.argsort(-counts, kind="stable")[: CLASSES - 1]
     kind[frequent] = np.arange(len(frequent))
+    return kind
+
+
+def pair_counts(kind: np.ndarray, seen: np.ndarray, next_ids: np.ndarray) -> np.ndarray:
+    """How often each class follows each, at ``class * CLASSES + following class``."""
+    return np.bincount(kind[seen] * CLASSES + kind[next_ids], minlength=CLASSES * CLASSES)
+
+
+def train(
+    stream: Stream,
+    vocabulary: int,
+    steps: int = 150,
+    batch: int = 512,
+    rate: float = 0.05,
+    seed: int = 0,
+    counts: np.ndarray | None = None,
+    pairs: np.ndarray | None = None,
+) -> AttentionModel:
+    """Learn where to attend by gradient steps on random windows of ``stream``.
+
+    ``counts`` of subwords and ``pairs`` of their classes can come from a larger corpus;
+    without them they are counted in ``stream``.
+    """
+    if counts is None:
+        counts = np.bincount(stream.next_ids, minlength=vocabulary)
+    kind = classes_of(counts)
+    if pairs is None:
+        pairs = pair_counts(kind, stream.seen, stream.next_ids)
+    pairs = pairs.reshape(CLASSES, CLASSES)
+    counts = counts.astype(np.float64)
     counts += 0.5
     mass = np.bincount(kind, weights=counts, minlength=CLASSES)
     share = counts / mass[kind]
-    pairs = np.bincount(kind[stream.seen] * CLASSES + kind[stream.next_ids], minlength=CLASSES * CLASSES).reshape(CLASSES, CLASSES)
     prior = mass / mass.sum()
     following = ((pairs + 30 * prior) / (pairs.sum(axis=1, keepdims=True) + 30)).astype(np.float32)
     rng = np.random.default_rng(seed)

@@ -11,14 +11,14 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from layerflow.llm.attention import AttentionModel, log_chances, stream_of, train
+from layerflow.llm.attention import CLASSES, END_ID, AttentionModel, classes_of, log_chances, pair_counts, stream_of, train
 from layerflow.llm.stored import stored
 from layerflow.llm.tokens import PieceTokenizer, piece_tokenizer, with_end_ids
 from layerflow.llm.words import TextSlice, text_slices, words_of
 
 #: Most frequent words whose counts every task holds; the counts of others are joined.
 HELD_WORDS = 500_000
-#: Documents the attention model is trained on, and the longest text among them.
+#: Documents for the gradient steps of the attention model, and the longest text among them.
 FIT_DOCUMENTS = 8000
 FIT_CHARS = 20_000
 #: Part of a word's probability that comes from its own frequency, the rest from its subwords.
@@ -75,11 +75,52 @@ def _subwords(encoder: PieceTokenizer, texts: TextSlice) -> tuple[np.ndarray, np
     return with_end_ids(*encoder.encode(texts))
 
 
-def train_on_sample(
+def _encoded(batches: Iterator[pa.RecordBatch], tokenizer: str | None, code: str) -> Iterator[pa.RecordBatch]:
+    """The subwords of some texts end to end, each text closed by the end id."""
+    encoder = piece_tokenizer(tokenizer)
+    for batch in batches:
+        for texts in text_slices(batch.column("text")):
+            ids = _subwords(encoder, _lower(texts))[0]
+            yield pa.RecordBatch.from_arrays([pa.array([ids.astype(code).tobytes()], pa.binary())], names=["ids"])
+
+
+def _summed(batches: Iterator[pa.RecordBatch], size: int, code: str, kind: np.ndarray | None = None) -> Iterator[pa.RecordBatch]:
+    """A task's counts of subwords or, given their classes, of class pairs."""
+    total = np.zeros(size, dtype=np.int64)
+    for batch in batches:
+        for value in batch.column("ids"):
+            ids = np.frombuffer(value.as_buffer(), dtype=code)
+            if kind is None:
+                total += np.bincount(ids, minlength=size)
+            else:
+                total += pair_counts(kind, np.concatenate([[END_ID], ids[:-1]]).astype(np.int64), ids)
+    at = np.flatnonzero(total)
+    yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], names=["at", "n"])
+
+
+def subword_statistics(docs: DataFrame, tokenizer: str | None) -> tuple[np.ndarray, np.ndarray]:
+    """Counts of every subword, and of the pairs of their classes, in all texts."""
+    vocabulary = len(piece_tokenizer(tokenizer).opens)
+    code = np.min_scalar_type(vocabulary).str
+    encoded = stored(docs.select("text").mapInArrow(lambda batches: _encoded(batches, tokenizer, code), "ids binary"), "subwords")
+
+    def total(size: int, kind: np.ndarray | None = None) -> np.ndarray:
+        parts = encoded.mapInArrow(lambda batches: _summed(batches, size, code, kind), "at long, n long")
+        found = parts.groupBy("at").agg(F.sum("n").alias("n")).toArrow()
+        out = np.zeros(size, dtype=np.int64)
+        out[found["at"].to_numpy()] = found["n"].to_numpy()
+        return out
+
+    counts = total(vocabulary)
+    return counts, total(CLASSES * CLASSES, classes_of(counts))
+
+
+def train_model(
     docs: DataFrame, documents: int, fit_documents: int, fit_chars: int, tokenizer: str | None
 ) -> AttentionModel:
-    """Train the attention model on at most ``fit_documents`` texts of at most ``fit_chars`` characters.
+    """Count subwords and their pairs in all texts, then learn where to attend.
 
+    The gradient steps use at most ``fit_documents`` texts of at most ``fit_chars`` characters.
     ``documents`` is the number of rows to draw from: only about twice the wanted rows are ranked.
     """
     place = F.pmod(F.xxhash64("text", "doc_id"), F.lit(1 << 30))
@@ -96,7 +137,8 @@ def train_on_sample(
         some, ends = _subwords(encoder, _lower(part))
         ids.append(some)
         bounds.append(ends[1:] + bounds[-1][-1])
-    return train(stream_of(np.concatenate(ids), np.concatenate(bounds)), len(encoder.opens))
+    counts, pairs = subword_statistics(docs, tokenizer)
+    return train(stream_of(np.concatenate(ids), np.concatenate(bounds)), len(encoder.opens), counts=counts, pairs=pairs)
 
 
 def _score(batches: Iterator[pa.RecordBatch], model: AttentionModel, known: Counts, tokenizer: str | None) -> Iterator[pa.RecordBatch]:
@@ -159,8 +201,9 @@ def score_texts(
     Letters A-Z count as a-z; a text is its words and an end. ``base_score`` adds up the
     add-one frequencies of the words in all training texts (``train_tokens``); ``n_known`` of
     the ``n_tokens`` occur there. ``score`` mixes that frequency of each word with the
-    probability of its subwords under a causal attention model, which is trained on a bounded
-    sample and reads every text in overlapping windows.
+    probability of its subwords under a causal attention model, which counts what follows what
+    in all training texts, learns where to attend from a bounded sample of them and reads every
+    text in overlapping windows.
 
     NULL and empty texts hold only the end. Repeated rows are scored each. The counts of the
     most frequent words travel with the tasks; other words meet theirs in a join.
@@ -171,7 +214,7 @@ def score_texts(
         training.select("text").mapInArrow(_word_counts, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "word-counts"
     )
     known = _held_counts(words, held_words)
-    model = train_on_sample(training, known.ends, fit_documents, fit_chars, tokenizer)
+    model = train_model(training, known.ends, fit_documents, fit_chars, tokenizer)
     scored = stored(
         docs.select("doc_id", "text").mapInArrow(
             lambda batches: _score(batches, model, known, tokenizer),

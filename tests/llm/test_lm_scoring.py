@@ -45,6 +45,11 @@ def test_baseline_is_exact_with_few_held_words(spark, data_root):
     assert score_texts(docs.limit(0), F.lit(True)).count() == 0
 
 
+def test_texts_outside_the_sample_count(spark):
+    docs = spark.createDataFrame([(i, "the cat sat on the mat " * 5) for i in range(20)], "doc_id long, text string")
+    assert score_texts(docs, F.lit(True), fit_chars=10).where("score <= base_score").count() == 0
+
+
 def test_model_beats_the_baseline_on_held_out_texts(spark, data_root):
     scores = text_likelihoods(spark, f"{data_root}/sf0.01").where("held_out").agg(F.sum("score"), F.sum("base_score")).first()
     assert scores[0] > scores[1]
