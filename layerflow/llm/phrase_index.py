@@ -14,7 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from layerflow.llm.stored import stored
@@ -231,3 +231,9 @@ def contaminated_documents(documents: DataFrame, items: DataFrame) -> DataFrame:
         F.sha2(F.array_join(ids, ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def benchmark_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All documents, with what they repeat of the benchmark table."""
+    documents, items = (spark.read.parquet(f"{source_dir}/{name}.parquet") for name in ("documents", "benchmark"))
+    return contaminated_documents(documents, items)
