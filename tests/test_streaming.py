@@ -146,6 +146,32 @@ def test_streams_go_on_after_compaction(spark, data_root, folders, tmp_path):
     assert mismatches(spark_rows(market_streams.hourly_quotes(spark, out)), expected) == []
 
 
+@pytest.mark.parametrize("earlier_batches", [0, 1])
+def test_compaction_keeps_a_stopped_batch_apart(spark, data_root, folders, monkeypatch, earlier_batches):
+    source = f"{data_root}/sf0.001"
+    landing, out, checkpoint = folders
+    files = land(f"{source}/market_ticks.parquet", landing, 2)
+    if earlier_batches:
+        write(files[:1])
+        market_streams.hourly_quotes_stream(spark, landing, out, checkpoint)
+    write(files)
+    real = market_streams.write_batch
+
+    def stops_before_windows(df, batch_id, path, partition_by=()):
+        if path.endswith("/windows"):
+            raise RuntimeError("stopped")
+        real(df, batch_id, path, partition_by)
+
+    monkeypatch.setattr(market_streams, "write_batch", stops_before_windows)
+    with pytest.raises(Exception, match="stopped"):
+        market_streams.hourly_quotes_stream(spark, landing, out, checkpoint)
+    monkeypatch.undo()
+    market_streams.compact_hourly_quotes(spark, out)
+    market_streams.hourly_quotes_stream(spark, landing, out, checkpoint)
+    _, expected = duck_rows(duckdb_views(source), market_streams.STREAM_HOURLY_QUOTES_SQL)
+    assert mismatches(spark_rows(market_streams.hourly_quotes(spark, out)), expected) == []
+
+
 def test_compaction_forgets_old_quotes_and_keeps_their_windows(spark, folders):
     landing, out, checkpoint = folders
     rows = "VALUES (1L, 'A', 2.0D, 0.0D, TIMESTAMP '2026-08-01 10:05:00Z'), (2L, 'A', 4.0D, 0.0D, TIMESTAMP '2026-10-01 10:05:00Z')"
