@@ -14,8 +14,10 @@ and no quote is ever dropped for being late.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from layerflow.functions.text import normal_symbol
@@ -76,17 +78,19 @@ def stream_market_insights(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_current(spark, f"{run}/table")
 
 
-# Hourly windows -------------------------------------------------------------------------
+# Logs of what each new quote adds --------------------------------------------------------
 
-def hourly_quotes_stream(
-    spark: SparkSession, landing: str, log: str, checkpoint: str, max_files_per_trigger: int | None = None
+def log_new_quotes(
+    spark: SparkSession,
+    landing: str,
+    log: str,
+    checkpoint: str,
+    partials: Callable[[DataFrame], DataFrame],
+    max_files_per_trigger: int | None = None,
 ) -> None:
-    """Hourly windows per cleaned symbol; late quotes count in their own hour.
+    """Log the keys of every micro-batch's new quotes, then the ``partials`` they make.
 
-    Each micro-batch stores the keys of its new quotes (by load day) and the
-    partial window aggregates they make (count, sum, min, max per symbol and
-    hour); :func:`hourly_quotes` merges the partials.  Window state is thus on
-    storage, not held in memory; :func:`compact_hourly_quotes` bounds it.
+    ``partials`` gets quotes with a symbol, in normal form.
     """
     log = log_folder(spark, log)
     stream = read_stream(spark, landing, SOURCE_SCHEMAS["market_ticks"], max_files_per_trigger)
@@ -96,17 +100,8 @@ def hourly_quotes_stream(
         fresh = new_quotes(batch, f"{log}/seen", batch_id).persist()
         try:
             write_batch(fresh.select(*QUOTE_KEY), batch_id, f"{log}/seen", ["load_day"])
-            quotes = fresh.withColumn("symbol", normal_symbol(F.col("symbol"))).where(
-                F.col("symbol").isNotNull() & (F.col("symbol") != "") & F.col("price").isNotNull()
-            )
-            window_start = F.window("ingestion_date", "1 hour").start.alias("window_start")
-            partials = quotes.groupBy("symbol", window_start).agg(
-                F.count(F.lit(1)).alias("n"),
-                F.sum("price").alias("total"),
-                F.min("price").alias("low"),
-                F.max("price").alias("high"),
-            )
-            write_batch(partials, batch_id, f"{log}/windows")
+            named = fresh.withColumn("symbol", normal_symbol(F.col("symbol"))).where("symbol <> ''")
+            write_batch(partials(named), batch_id, f"{log}/windows")
         finally:
             fresh.unpersist()
             batch.unpersist()
@@ -114,6 +109,42 @@ def hourly_quotes_stream(
     run_available(stream.writeStream.foreachBatch(handle), checkpoint)
 
 
+def compact_quote_log(spark: SparkSession, log: str, merged: Callable[[DataFrame], DataFrame], lateness_days: int) -> None:
+    """Merge the partials of a log and forget quotes seen more than ``lateness_days`` before the newest."""
+
+    def recent(seen: DataFrame) -> DataFrame:
+        newest = seen.agg(F.max("load_day")).first()[0]
+        return seen.where(F.col("load_day").isNull() | (F.col("load_day") >= F.date_sub(F.lit(newest), lateness_days)))
+
+    compact(spark, log, {"seen": recent, "windows": merged}, ["load_day"])
+
+
+# Hourly windows -------------------------------------------------------------------------
+
+def hourly_quotes_stream(
+    spark: SparkSession, landing: str, log: str, checkpoint: str, max_files_per_trigger: int | None = None
+) -> None:
+    """Hourly windows per cleaned symbol; late quotes count in their own hour.
+
+    Each micro-batch stores the keys of its new quotes (by load day) and the
+    partial window aggregates they make (count, sum, min, max per symbol and
+    hour); :func:`hourly_quotes` merges the partials.  Window state is thus on
+    storage, not held in memory; :func:`compact_hourly_quotes` bounds it.
+    """
+    log_new_quotes(spark, landing, log, checkpoint, hourly_partials, max_files_per_trigger)
+
+
+def hourly_partials(quotes: DataFrame) -> DataFrame:
+    """Count, sum, least and greatest price per symbol and hour."""
+    window_start = F.window("ingestion_date", "1 hour").start.alias("window_start")
+    return quotes.where("price IS NOT NULL").groupBy("symbol", window_start).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum("price").alias("total"),
+        F.min("price").alias("low"),
+        F.max("price").alias("high"),
+    )
+
+
 def windows_from_log(partials: DataFrame) -> DataFrame:
     """Merge the per-batch partial aggregates into one row per (symbol, hour)."""
     return partials.groupBy("symbol", "window_start").agg(
@@ -136,16 +167,12 @@ def compact_hourly_quotes(spark: SparkSession, log: str, lateness_days: int = LA
     still counts in its hour; only a repeat of one is no longer recognised.
     """
 
-    def recent(seen: DataFrame) -> DataFrame:
-        newest = seen.agg(F.max("load_day")).first()[0]
-        return seen.where(F.col("load_day").isNull() | (F.col("load_day") >= F.date_sub(F.lit(newest), lateness_days)))
-
     def merged(partials: DataFrame) -> DataFrame:
         return partials.groupBy("symbol", "window_start").agg(
             F.sum("n").alias("n"), F.sum("total").alias("total"), F.min("low").alias("low"), F.max("high").alias("high")
         )
 
-    compact(spark, log, {"seen": recent, "windows": merged}, ["load_day"])
+    compact_quote_log(spark, log, merged, lateness_days)
 
 
 def stream_hourly_quotes(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -155,6 +182,62 @@ def stream_hourly_quotes(spark: SparkSession, source_dir: str) -> DataFrame:
     return hourly_quotes(spark, f"{run}/log")
 
 
+# Outages ---------------------------------------------------------------------------------
+
+SILENCE = "24 hours"
+# Session windows also join what lies exactly their gap apart, which is a silence already.
+SESSION_GAP = "23 hours 59 minutes 59 seconds 999 milliseconds 999 microseconds"
+
+
+def session_partials(quotes: DataFrame) -> DataFrame:
+    """First and last time and number of quotes of every stretch without a silence."""
+    return quotes.groupBy("symbol", F.session_window("ingestion_date", SESSION_GAP)).agg(
+        F.min("ingestion_date").alias("quoted_from"), F.max("ingestion_date").alias("silent_from"), F.count(F.lit(1)).alias("quotes")
+    ).drop("session_window")
+
+
+def merge_stretches(stretches: DataFrame) -> DataFrame:
+    """Join stretches of a symbol that overlap or lie less than a silence apart.
+
+    Quotes that arrive late may fill the gap between two stretches of earlier batches.
+    """
+    in_order = Window.partitionBy("symbol").orderBy("quoted_from", "silent_from")
+    reach = F.max("silent_from").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    joins = F.col("quoted_from") < reach + F.expr(f"INTERVAL {SILENCE}")
+    number = F.sum(F.when(joins, 0).otherwise(1)).over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (
+        stretches.withColumn("stretch", number)
+        .groupBy("symbol", "stretch")
+        .agg(F.min("quoted_from").alias("quoted_from"), F.max("silent_from").alias("silent_from"), F.sum("quotes").alias("quotes"))
+        .drop("stretch")
+    )
+
+
+def quote_stretches_stream(
+    spark: SparkSession, landing: str, log: str, checkpoint: str, max_files_per_trigger: int | None = None
+) -> None:
+    """Log the unbroken stretches of quotes that each micro-batch adds; no quote is dropped for being late."""
+    log_new_quotes(spark, landing, log, checkpoint, session_partials, max_files_per_trigger)
+
+
+def compact_quote_stretches(spark: SparkSession, log: str, lateness_days: int = LATENESS_DAYS) -> None:
+    """Merge the stretches of a log and forget old quotes, as :func:`compact_hourly_quotes` does."""
+    compact_quote_log(spark, log, merge_stretches, lateness_days)
+
+
+def quote_outages(spark: SparkSession, log: str) -> DataFrame:
+    """Unbroken stretches of quotes per symbol, and until when it was silent afterwards."""
+    stretches = merge_stretches(read_table(spark, f"{log_folder(spark, log)}/windows").drop("batch_id"))
+    following = F.lead("quoted_from").over(Window.partitionBy("symbol").orderBy("quoted_from"))
+    return stretches.select("symbol", "quoted_from", "silent_from", following.alias("silent_until"), "quotes")
+
+
+def stream_quote_outages(spark: SparkSession, source_dir: str) -> DataFrame:
+    run = new_run_dir(spark, "stream-quote-outages")
+    quote_stretches_stream(spark, exact_file(source_dir, "market_ticks"), f"{run}/log", f"{run}/checkpoint")
+    return quote_outages(spark, f"{run}/log")
+
+
 # Exactly-once de-duplication ------------------------------------------------------------
 
 QUOTE_COLUMNS = ["market_id", "symbol", "price", "change_pct", "ingestion_date"]
@@ -205,4 +288,16 @@ FROM (SELECT upper(regexp_replace(symbol, '^\\s+|\\s+$', '', 'g')) AS symbol, pr
 WHERE symbol <> '' GROUP BY symbol, window_start
 """
 
+STREAM_QUOTE_OUTAGES_SQL = """
+WITH q AS (
+  SELECT upper(regexp_replace(symbol, '^\\s+|\\s+$', '', 'g')) AS symbol, ingestion_date
+  FROM (SELECT DISTINCT * FROM market_ticks) AS d WHERE symbol IS NOT NULL),
+s AS (
+  SELECT *, COALESCE(ingestion_date - lag(ingestion_date) OVER (PARTITION BY symbol ORDER BY ingestion_date) >= INTERVAL 24 HOUR, TRUE) AS starts
+  FROM q WHERE symbol <> ''),
+g AS (SELECT *, sum(CAST(starts AS INTEGER)) OVER (PARTITION BY symbol ORDER BY ingestion_date) AS stretch FROM s),
+r AS (SELECT symbol, min(ingestion_date) AS quoted_from, max(ingestion_date) AS silent_from, count(*) AS quotes FROM g GROUP BY symbol, stretch)
+SELECT symbol, quoted_from, silent_from, lead(quoted_from) OVER (PARTITION BY symbol ORDER BY quoted_from) AS silent_until, quotes FROM r
+"""
+
 STREAM_DEDUPE_QUOTES_SQL = "SELECT DISTINCT * FROM market_ticks"

@@ -172,6 +172,28 @@ def test_compaction_keeps_a_stopped_batch_apart(spark, data_root, folders, monke
     assert mismatches(spark_rows(market_streams.hourly_quotes(spark, out)), expected) == []
 
 
+def test_outages_with_late_quotes_restarts_and_compaction(spark, data_root, folders):
+    source = f"{data_root}/odd"
+    landing, out, checkpoint = folders
+    files = land(f"{source}/market_ticks.parquet", landing, 4, reverse=True)
+    write(files[:2])
+    market_streams.quote_stretches_stream(spark, landing, out, checkpoint, max_files_per_trigger=1)
+    market_streams.compact_quote_stretches(spark, out)
+    write(files[2:])
+    market_streams.quote_stretches_stream(spark, landing, out, checkpoint, max_files_per_trigger=1)
+    _, expected = duck_rows(duckdb_views(source), market_streams.STREAM_QUOTE_OUTAGES_SQL)
+    assert mismatches(spark_rows(market_streams.quote_outages(spark, out)), expected) == []
+
+
+def test_a_silence_lasts_a_full_day(spark, folders):
+    landing, out, checkpoint = folders
+    times = ["2026-10-01 00:00:00Z", "2026-10-01 23:59:59.999999Z", "2026-10-02 23:59:59.999999Z", "2026-10-03 23:59:59.999998Z"]
+    rows = ", ".join(f"({i}L, ' a', CAST(NULL AS DOUBLE), 0.0D, TIMESTAMP '{t}')" for i, t in enumerate(times))
+    spark.sql(f"SELECT * FROM VALUES {rows} AS t(market_id, symbol, price, change_pct, ingestion_date)").write.mode("append").parquet(landing)
+    market_streams.quote_stretches_stream(spark, landing, out, checkpoint)
+    assert sorted((r.symbol, r.quotes, r.silent_until is None) for r in market_streams.quote_outages(spark, out).collect()) == [("A", 2, False), ("A", 2, True)]
+
+
 def test_compaction_forgets_old_quotes_and_keeps_their_windows(spark, folders):
     landing, out, checkpoint = folders
     rows = "VALUES (1L, 'A', 2.0D, 0.0D, TIMESTAMP '2026-08-01 10:05:00Z'), (2L, 'A', 4.0D, 0.0D, TIMESTAMP '2026-10-01 10:05:00Z')"
