@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 import re
+import secrets
 from collections.abc import Iterator
 from hashlib import blake2b
 from math import isqrt
@@ -21,8 +22,6 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Stands in for a key of your own; whoever knows the key can undo the pseudonyms.
-DEFAULT_KEY = "change me"
 ROUNDS = 8
 FIRST_DAY = dt.date(1900, 1, 1).toordinal()
 DAYS = dt.date(2100, 1, 1).toordinal() - FIRST_DAY
@@ -177,14 +176,18 @@ def pseudonymise(text: str, permute: Permutation) -> str:
     return NUMBER.sub(lambda m: _KINDS[m.lastgroup](m[0], permute), text)
 
 
-def replace_personal_data(docs: DataFrame, key: str = DEFAULT_KEY) -> DataFrame:
+def replace_personal_data(docs: DataFrame, key: str | None = None) -> DataFrame:
     """``docs`` with the personal values in ``text`` pseudonymised; all else stays, also the order of words.
 
     Covered are e-mail names, phone, card, bank account and social insurance numbers,
     network addresses, dates from 1900 to 2099 and hexadecimal secrets. Texts without a
     digit or ``@`` pass unread; NULL stays NULL. Rows are independent, so repeated rows,
     ties and missing ids don't matter.
+
+    Whoever knows ``key`` can undo the pseudonyms. Without one, a key is drawn that nobody
+    learns: equal values then stay linked within this call, but not with those of another.
     """
+    key = key or secrets.token_hex(32)
 
     def replaced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         permute = Permutation(key)

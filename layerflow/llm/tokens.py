@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from layerflow.llm.words import TextSlice, mix
+from layerflow.llm.words import TextSlice, byte_factors, mix
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 CACHED_PIECES = 2_000_000
@@ -86,7 +86,7 @@ class PieceTokenizer:
         starts = np.flatnonzero(cut)
         ends = np.append(starts[1:], len(data))
         place = np.arange(len(data)) - np.repeat(starts, ends - starts)
-        pieces = mix(np.add.reduceat(_CODES[data] * _POWERS[place & 4095], starts) + (ends - starts).astype(np.uint64))
+        pieces = mix(np.add.reduceat(_CODES[data] * byte_factors(place, _POWERS), starts) + (ends - starts).astype(np.uint64))
         distinct, first, which = np.unique(pieces, return_index=True, return_inverse=True)
         self._learn(distinct, starts[first], ends[first], data, borders)
         slot = np.searchsorted(self.known, distinct)[which]

@@ -89,12 +89,18 @@ _IS_SPACE = np.isin(np.arange(256), list(SPACE_BYTES))
 _POWERS = np.full(4096, np.uint64(0xD6E8FEB86659FD93), dtype=np.uint64).cumprod(dtype=np.uint64)
 
 
+def byte_factors(place: np.ndarray, powers: np.ndarray) -> np.ndarray:
+    """The factor of each byte by its place: ``powers`` over and over, scrambled anew in every round."""
+    factors = powers[place % len(powers)]
+    far = np.flatnonzero(place >= len(powers))
+    factors[far] *= mix((place[far] // len(powers)).astype(np.uint64) * _STEP) | np.uint64(1)
+    return factors
+
+
 def words_of(texts: TextSlice, fold_case: bool = False) -> Words:
     """Every word of a slice; with ``fold_case`` the letters A-Z count as a-z.
 
-    A word's hash is a polynomial over random byte codes, finished by a scramble;
-    bytes 4,096 places apart in one word share a power, which only matters for
-    words built to collide.
+    A word's hash adds up a random code for each byte times a factor for its place.
     """
     inside = ~_IS_SPACE[texts.data]
     opens = inside.copy()
@@ -108,7 +114,7 @@ def words_of(texts: TextSlice, fold_case: bool = False) -> Words:
     place = np.arange(len(texts.data)) - np.repeat(
         np.concatenate([[0], starts]), np.diff(np.concatenate([[0], starts, [len(texts.data)]]))
     )
-    codes = _CODES[fold_case][texts.data] * _POWERS[place & 4095]
+    codes = _CODES[fold_case][texts.data] * byte_factors(place, _POWERS)
     hashes = mix(np.add.reduceat(codes, starts))
     return Words(hashes, starts, np.searchsorted(texts.offsets, starts, side="right") - 1)
 

@@ -63,3 +63,10 @@ def test_odd_rows(spark):
     assert len({r.text for r in found if r.text and len(r.text) == 16}) == 1
     assert {r.text for r in found if r.doc_id in (1, 3)} == {None, ""}
     assert replace_personal_data(docs.limit(0)).count() == 0
+
+
+def test_values_are_linked_by_the_key_alone(spark):
+    docs = spark.createDataFrame([(1, "at 2021-02-28"), (2, "at 2021-02-28")], "doc_id long, text string")
+    first, again, *drawn = [{r.text for r in replace_personal_data(docs, key).collect()} for key in ("k", "k", None, None, None)]
+    assert first == again and all(len(texts) == 1 for texts in [first, *drawn])
+    assert len(set.union(*drawn)) > 1
