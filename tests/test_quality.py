@@ -72,14 +72,16 @@ def test_load_rules_orders_by_position(spark):
     assert [r.name for r in loaded["a"]] == ["first", "second"]
 
 
-def test_check_is_one_aggregate_over_one_scan(spark, scratch):
+def test_more_rules_need_no_more_jobs(spark, scratch):
     path = f"{scratch}/t"
     spark.range(100).withColumn("y", F.col("id") % 3).write.parquet(path)
-    df = spark.read.parquet(path)
-    df.createOrReplaceTempView("t")
-    plan = spark.table("t").agg(F.count_if(F.expr("y = 1")), F.count_if(F.expr("id > 50")))._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("FileScan parquet") == 1 or plan.count("Scan parquet") == 1
-    spark.catalog.dropTempView("t")
+    jobs = []
+    for count in (1, 8):
+        spark.sparkContext.setJobGroup(f"rules-{count}", "counting")
+        report = count_violations(spark.read.parquet(path), "t", [Rule(i, f"r{i}", f"id >= {i}", "warn") for i in range(count)])
+        assert [r["failed_rows"] for r in report] == [100 - i for i in range(count)]
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"rules-{count}")))
+    assert 0 < jobs[0] == jobs[1]
 
 
 def test_concurrent_checks_of_one_name_do_not_mix(spark):

@@ -153,7 +153,8 @@ def test_daily_load_replaces_only_its_day(spark, source, scratch):
 
 
 def test_round_trip_rerun_keeps_same_rows(spark, source):
-    first = transforms.partitioned_round_trip(spark, source)
+    first, again = (transforms.partitioned_round_trip(spark, source) for _ in range(2))
+    assert sorted(map(repr, again.collect())) == sorted(map(repr, first.collect()))
     assert first.count() == spark.read.parquet(f"{source}/market_ticks.parquet").count()
     assert first.where("year = 2026 AND month = 10").count() == first.count()
 
