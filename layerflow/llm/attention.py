@@ -2,34 +2,45 @@
 
 Every position attends to the positions before it in its text, within a window. Its
 query and their keys are learnt vectors, one per frequent subword, with a learnt bias
-for each distance. What a position offers as its value is the distribution of the
-subword that follows it in training texts, so the attended mixture is the
-distribution of the next subword.
+for each distance. What a position offers as its value is a learnt distribution of the
+subword to come, one for the last subword and another for earlier ones, so the attended
+mixture is the distribution of the next subword.
+
+Learning goes over texts in parts: ``learn`` turns a part into sums, and ``updated`` makes
+the next model of the sums over all parts.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from typing import NamedTuple
 
 import numpy as np
 
 CLASSES = 1024
 STEP = 8
-WINDOW = 16
-WIDTH = 8
+WINDOW = 24
+WIDTH = 16
 END_ID = 0
+#: Windows worked on at once: their arrays stay in a processor's cache.
+CHUNK = 512
 
+_TABLE = CLASSES * CLASSES
 _QUERY = np.arange(STEP)[:, None] + WINDOW - STEP
 _KEY = np.arange(WINDOW)[None, :]
 _DISTANCE = np.where(_QUERY >= _KEY, _QUERY - _KEY, WINDOW)
+_EARLIER = np.where(_DISTANCE > 0, _TABLE, 0)
 
 
 class AttentionModel(NamedTuple):
-    """``kind`` maps ids to classes (the last holds all rare ids), ``share`` is an id's part of its class."""
+    """``kind`` maps ids to classes (the last holds all rare ids), ``share`` is an id's part of its class.
+
+    ``values`` holds the chance of every class after every class: first for the last subword, then for earlier ones.
+    """
 
     kind: np.ndarray
     share: np.ndarray
-    following: np.ndarray
+    values: np.ndarray
     query: np.ndarray
     key: np.ndarray
     bias: np.ndarray
@@ -51,30 +62,37 @@ def stream_of(ids: np.ndarray, bounds: np.ndarray) -> Stream:
     return Stream(seen, ids.astype(np.int64), np.repeat(bounds[:-1], np.diff(bounds)))
 
 
-def _windows(model: AttentionModel, stream: Stream, first: int, last: int):
-    """Attention of the predictions in windows ``first`` to ``last``: weights, offered chances, classes."""
+def _windows(model: AttentionModel, affinity: np.ndarray, stream: Stream, first: int, last: int):
+    """Attention of the predictions in windows ``first`` to ``last``.
+
+    Returns weights, offered chances, and the places of both in ``affinity`` and ``model.values``.
+    """
     at = np.arange(first * STEP, last * STEP)
     inside = np.minimum(at, len(stream.seen) - 1).reshape(-1, STEP)
     keys = (np.arange(first, last) * STEP)[:, None] + _KEY - (WINDOW - STEP)
     seen = model.kind[stream.seen[np.clip(keys, 0, len(stream.seen) - 1)]]
     own = seen[:, WINDOW - STEP :]
     target = model.kind[stream.next_ids[inside]]
-    score = np.matmul(model.query[own], model.key[seen].transpose(0, 2, 1))
-    score += model.bias[_DISTANCE]
-    score[keys[:, None, :] < stream.start[inside][:, :, None]] = -np.inf
-    weight = np.exp(np.minimum(score, 60))
+    pair = own[:, :, None] * CLASSES + seen[:, None, :]
+    weight = np.take(affinity, pair)
+    weight += model.bias[_DISTANCE]
+    np.clip(weight, None, 60, out=weight)
+    np.exp(weight, out=weight)
+    weight *= keys[:, None, :] >= stream.start[inside][:, :, None]
     weight /= weight.sum(axis=2, keepdims=True)
-    offered = model.following.ravel()[seen[:, None, :] * CLASSES + target[:, :, None]]
-    return weight, offered, own, seen
+    cell = (seen * CLASSES)[:, None, :] + target[:, :, None]
+    cell += _EARLIER
+    return weight, np.take(model.values, cell), pair, cell
 
 
-def log_chances(model: AttentionModel, stream: Stream, windows: int = 2048) -> np.ndarray:
+def log_chances(model: AttentionModel, stream: Stream) -> np.ndarray:
     """log10 of each predicted subword's probability; every one is scored once, in one window."""
     total = -(-len(stream.seen) // STEP)
+    affinity = model.query @ model.key.T
     out = np.empty(total * STEP)
-    for first in range(0, total, windows):
-        last = min(total, first + windows)
-        weight, offered, _, _ = _windows(model, stream, first, last)
+    for first in range(0, total, CHUNK):
+        last = min(total, first + CHUNK)
+        weight, offered, _, _ = _windows(model, affinity, stream, first, last)
         out[first * STEP : last * STEP] = np.einsum("wqk,wqk->wq", weight, offered).ravel()
     out = out[: len(stream.seen)]
     return np.log10(np.maximum(out * model.share[stream.next_ids], 1e-30))
@@ -88,56 +106,92 @@ def classes_of(counts: np.ndarray) -> np.ndarray:
     return kind
 
 
-def pair_counts(kind: np.ndarray, seen: np.ndarray, next_ids: np.ndarray) -> np.ndarray:
-    """How often each class follows each, at ``class * CLASSES + following class``."""
-    return np.bincount(kind[seen] * CLASSES + kind[next_ids], minlength=CLASSES * CLASSES)
+def pair_counts(kind: np.ndarray, stream: Stream) -> np.ndarray:
+    """How often each class follows each, directly and with one subword between."""
+    seen, target = kind[stream.seen], kind[stream.next_ids]
+    later = np.flatnonzero(np.arange(len(seen)) > stream.start)
+    near = np.bincount(seen * CLASSES + target, minlength=_TABLE)
+    return np.concatenate([near, np.bincount(seen[later - 1] * CLASSES + target[later], minlength=_TABLE)])
 
 
-def train(
-    stream: Stream,
-    vocabulary: int,
-    steps: int = 150,
-    batch: int = 512,
-    rate: float = 0.05,
-    seed: int = 0,
-    counts: np.ndarray | None = None,
-    pairs: np.ndarray | None = None,
-) -> AttentionModel:
-    """Learn where to attend by gradient steps on random windows of ``stream``.
+def _distributions(counts: np.ndarray, prior: np.ndarray) -> np.ndarray:
+    rows = counts.reshape(-1, CLASSES)
+    return ((rows + 30 * prior) / (rows.sum(axis=1, keepdims=True) + 30)).astype(np.float32).ravel()
 
-    ``counts`` of subwords and ``pairs`` of their classes can come from a larger corpus;
-    without them they are counted in ``stream``.
-    """
-    if counts is None:
-        counts = np.bincount(stream.next_ids, minlength=vocabulary)
+
+def first_model(counts: np.ndarray, pairs: np.ndarray, seed: int = 0) -> AttentionModel:
+    """Where learning starts: values from the ``pair_counts`` of a corpus, attention that falls with distance."""
     kind = classes_of(counts)
-    if pairs is None:
-        pairs = pair_counts(kind, stream.seen, stream.next_ids)
-    pairs = pairs.reshape(CLASSES, CLASSES)
-    counts = counts.astype(np.float64)
-    counts += 0.5
+    counts = counts + 0.5
     mass = np.bincount(kind, weights=counts, minlength=CLASSES)
-    share = counts / mass[kind]
-    prior = mass / mass.sum()
-    following = ((pairs + 30 * prior) / (pairs.sum(axis=1, keepdims=True) + 30)).astype(np.float32)
     rng = np.random.default_rng(seed)
     query, key = (rng.normal(size=(CLASSES, WIDTH)).astype(np.float32) * 0.1 for _ in range(2))
     bias = -np.arange(WINDOW + 1, dtype=np.float32)
     bias[WINDOW] = -np.inf
-    model = AttentionModel(kind, share, following, query, key, bias)
-    total = len(stream.seen) // STEP
+    return AttentionModel(kind, counts / mass[kind], _distributions(pairs, mass / mass.sum()), query, key, bias)
+
+
+def learn(model: AttentionModel, streams: Iterable[Stream], rate: float = 0.05, windows: int = 8192) -> np.ndarray:
+    """Go once over some texts and return sums that add up with those of other texts.
+
+    Gradient steps move queries, keys and biases; their results are weighted by the number of
+    predictions. For the values, every prediction is shared out among the positions that made it likely.
+    """
+    query, key, bias = model.query.copy(), model.key.copy(), model.bias.copy()
     squares = [np.full_like(x, 1e-6) for x in (query, key, bias)]
-    for _ in range(steps if total else 0):
-        first = int(rng.integers(0, max(1, total - batch)))
-        weight, offered, own, seen = _windows(model, stream, first, min(total, first + batch))
-        chance = np.einsum("wqk,wqk->wq", weight, offered)[:, :, None]
-        pull = weight * (offered / chance - 1) / weight[:, :, 0].size
-        slopes = [np.zeros_like(query), np.zeros_like(key), np.zeros_like(bias)]
-        np.add.at(slopes[0], own, np.matmul(pull, key[seen]))
-        np.add.at(slopes[1], seen, np.matmul(pull.transpose(0, 2, 1), query[own]))
-        slopes[2][:WINDOW] = np.bincount(_DISTANCE.ravel(), weights=pull.sum(axis=0).ravel(), minlength=WINDOW + 1)[:WINDOW]
-        for value, slope, square in zip((query, key, bias), slopes, squares, strict=True):
-            square *= 0.95
-            square += 0.05 * slope**2
-            value += rate * slope / np.sqrt(square + 1e-12)
-    return model
+    shared, predictions = np.zeros(2 * _TABLE), 0
+    for stream in streams:
+        total = -(-len(stream.seen) // STEP)
+        for first in range(0, total, windows):
+            last = min(total, first + windows)
+            count = min(last * STEP, len(stream.seen)) - first * STEP
+            now = model._replace(query=query, key=key, bias=bias)
+            pull, nearness = _pull(now, stream, first, last, shared)
+            pull /= count
+            nearness /= count
+            for value, slope, square in zip((query, key, bias), (pull @ key, pull.T @ query, nearness), squares, strict=True):
+                square *= 0.95
+                square += 0.05 * slope**2
+                value += rate * slope / np.sqrt(square + 1e-12)
+            predictions += count
+    moved = np.concatenate([query.ravel(), key.ravel(), bias[:WINDOW]]).astype(np.float64)
+    return np.concatenate([shared, moved * predictions, [predictions]])
+
+
+def _pull(model: AttentionModel, stream: Stream, first: int, last: int, shared: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How much more attention some windows want between each two classes and at each distance.
+
+    Adds to ``shared`` what the windows expect of the values.
+    """
+    affinity = model.query @ model.key.T
+    pull, nearness = np.zeros(_TABLE), np.zeros((STEP, WINDOW))
+    for start in range(first, last, CHUNK):
+        weight, part, pair, cell = _windows(model, affinity, stream, start, min(last, start + CHUNK))
+        weight.reshape(-1, WINDOW)[len(stream.seen) - start * STEP :] = 0  # the last window may reach beyond the texts
+        part *= weight
+        part /= np.maximum(part.sum(axis=2, keepdims=True), 1e-30)
+        np.add.at(shared, cell.ravel(), part.ravel().astype(np.float64))
+        part -= weight
+        np.add.at(pull, pair.ravel(), part.ravel().astype(np.float64))
+        nearness += part.sum(axis=0)
+    distances = np.bincount(_DISTANCE.ravel(), weights=nearness.ravel(), minlength=WINDOW + 1)
+    distances[WINDOW] = 0
+    return pull.reshape(CLASSES, CLASSES).astype(np.float32), distances.astype(np.float32)
+
+
+#: Length of what ``learn`` returns.
+SUMS = 2 * _TABLE + 2 * CLASSES * WIDTH + WINDOW + 1
+
+
+def updated(model: AttentionModel, sums: np.ndarray) -> AttentionModel:
+    """The model after a pass over all texts, given the total of what ``learn`` returned for its parts."""
+    if not sums[-1]:
+        return model
+    query, key, bias = np.split((sums[2 * _TABLE : -1] / sums[-1]).astype(np.float32), [CLASSES * WIDTH, 2 * CLASSES * WIDTH])
+    seen_next = sums[: 2 * _TABLE].reshape(2, CLASSES, CLASSES).sum(axis=(0, 1))
+    return model._replace(
+        values=_distributions(sums[: 2 * _TABLE], seen_next / seen_next.sum()),
+        query=query.reshape(CLASSES, WIDTH),
+        key=key.reshape(CLASSES, WIDTH),
+        bias=np.append(bias, np.float32(-np.inf)),
+    )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -11,16 +11,28 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from layerflow.llm.attention import CLASSES, END_ID, AttentionModel, classes_of, log_chances, pair_counts, stream_of, train
+from layerflow.llm.attention import (
+    CLASSES,
+    END_ID,
+    SUMS,
+    AttentionModel,
+    Stream,
+    classes_of,
+    first_model,
+    learn,
+    log_chances,
+    pair_counts,
+    stream_of,
+    updated,
+)
 from layerflow.llm.stored import stored
 from layerflow.llm.tokens import PieceTokenizer, piece_tokenizer, with_end_ids
 from layerflow.llm.words import TextSlice, text_slices, words_of
 
 #: Most frequent words whose counts every task holds; the counts of others are joined.
 HELD_WORDS = 500_000
-#: Documents for the gradient steps of the attention model, and the longest text among them.
-FIT_DOCUMENTS = 8000
-FIT_CHARS = 20_000
+#: How often the attention model goes over all training texts.
+PASSES = 1
 #: Part of a word's probability that comes from its own frequency, the rest from its subwords.
 WORD_SHARE = 0.6
 #: Stands for the end of a text in the word counts.
@@ -84,61 +96,51 @@ def _encoded(batches: Iterator[pa.RecordBatch], tokenizer: str | None, code: str
             yield pa.RecordBatch.from_arrays([pa.array([ids.astype(code).tobytes()], pa.binary())], names=["ids"])
 
 
-def _summed(batches: Iterator[pa.RecordBatch], size: int, code: str, kind: np.ndarray | None = None) -> Iterator[pa.RecordBatch]:
-    """A task's counts of subwords or, given their classes, of class pairs."""
-    total = np.zeros(size, dtype=np.int64)
+def _streams(batches: Iterator[pa.RecordBatch], code: str) -> Iterator[Stream]:
     for batch in batches:
         for value in batch.column("ids"):
             ids = np.frombuffer(value.as_buffer(), dtype=code)
-            if kind is None:
-                total += np.bincount(ids, minlength=size)
-            else:
-                total += pair_counts(kind, np.concatenate([[END_ID], ids[:-1]]).astype(np.int64), ids)
-    at = np.flatnonzero(total)
-    yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], names=["at", "n"])
+            yield stream_of(ids, np.append(0, np.flatnonzero(ids == END_ID) + 1))
 
 
-def subword_statistics(docs: DataFrame, tokenizer: str | None) -> tuple[np.ndarray, np.ndarray]:
-    """Counts of every subword, and of the pairs of their classes, in all texts."""
+def _added_up(encoded: DataFrame, size: int, part: Callable[[Iterator[pa.RecordBatch]], np.ndarray]) -> np.ndarray:
+    """The total over all tasks of the ``size`` numbers that ``part`` makes of a task's texts."""
+
+    def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = part(batches)
+        at = np.flatnonzero(sums)
+        yield pa.RecordBatch.from_arrays([pa.array(at.astype(np.int32)), pa.array(sums[at].astype(np.float64))], names=["at", "n"])
+
+    found = encoded.mapInArrow(cells, "at int, n double").groupBy("at").agg(F.sum("n").alias("n")).toArrow()
+    out = np.zeros(size)
+    out[found["at"].to_numpy()] = found["n"].to_numpy()
+    return out
+
+
+def train_model(docs: DataFrame, passes: int, tokenizer: str | None) -> AttentionModel:
+    """Learn the attention model from all texts.
+
+    Subwords and their pairs are counted first. Then every pass lets each task learn from its
+    own texts, starting from the same model, and joins what the tasks have learnt. Only sums of
+    a fixed size leave the tasks.
+    """
     vocabulary = len(piece_tokenizer(tokenizer).opens)
     code = np.min_scalar_type(vocabulary).str
     encoded = stored(docs.select("text").mapInArrow(lambda batches: _encoded(batches, tokenizer, code), "ids binary"), "subwords")
 
-    def total(size: int, kind: np.ndarray | None = None) -> np.ndarray:
-        parts = encoded.mapInArrow(lambda batches: _summed(batches, size, code, kind), "at long, n long")
-        found = parts.groupBy("at").agg(F.sum("n").alias("n")).toArrow()
-        out = np.zeros(size, dtype=np.int64)
-        out[found["at"].to_numpy()] = found["n"].to_numpy()
-        return out
-
-    counts = total(vocabulary)
-    return counts, total(CLASSES * CLASSES, classes_of(counts))
+    def subwords(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        return sum((np.bincount(s.next_ids, minlength=vocabulary) for s in _streams(batches, code)), np.zeros(vocabulary))
 
+    counts = _added_up(encoded, vocabulary, subwords)
+    kind = classes_of(counts)
 
-def train_model(
-    docs: DataFrame, documents: int, fit_documents: int, fit_chars: int, tokenizer: str | None
-) -> AttentionModel:
-    """Count subwords and their pairs in all texts, then learn where to attend.
+    def pairs(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        return sum((pair_counts(kind, s) for s in _streams(batches, code)), np.zeros(2 * CLASSES * CLASSES))
 
-    The gradient steps use at most ``fit_documents`` texts of at most ``fit_chars`` characters.
-    ``documents`` is the number of rows to draw from: only about twice the wanted rows are ranked.
-    """
-    place = F.pmod(F.xxhash64("text", "doc_id"), F.lit(1 << 30))
-    rows = (
-        docs.withColumn("place", place)
-        .where((F.col("place") < (1 << 30) * min(1.0, 2 * fit_documents / max(1, documents))) & (F.length("text") <= fit_chars))
-        .select("text", "place")
-        .orderBy("place", "text")
-    )
-    texts = rows.limit(fit_documents).toArrow()["text"]
-    encoder = piece_tokenizer(tokenizer)
-    ids, bounds = [np.zeros(0, dtype=np.uint32)], [np.zeros(1, dtype=np.int64)]
-    for part in text_slices(texts):
-        some, ends = _subwords(encoder, _lower(part))
-        ids.append(some)
-        bounds.append(ends[1:] + bounds[-1][-1])
-    counts, pairs = subword_statistics(docs, tokenizer)
-    return train(stream_of(np.concatenate(ids), np.concatenate(bounds)), len(encoder.opens), counts=counts, pairs=pairs)
+    model = first_model(counts, _added_up(encoded, 2 * CLASSES * CLASSES, pairs))
+    for _ in range(passes):
+        model = updated(model, _added_up(encoded, SUMS, lambda batches, model=model: learn(model, _streams(batches, code))))
+    return model
 
 
 def _score(batches: Iterator[pa.RecordBatch], model: AttentionModel, known: Counts, tokenizer: str | None) -> Iterator[pa.RecordBatch]:
@@ -192,8 +194,7 @@ def score_texts(
     docs: DataFrame,
     learn: Column,
     held_words: int = HELD_WORDS,
-    fit_documents: int = FIT_DOCUMENTS,
-    fit_chars: int = FIT_CHARS,
+    passes: int = PASSES,
     tokenizer: str | None = None,
 ) -> DataFrame:
     """log10 probability of every text of ``docs(doc_id, text)``, learning from the rows where ``learn`` holds.
@@ -201,9 +202,8 @@ def score_texts(
     Letters A-Z count as a-z; a text is its words and an end. ``base_score`` adds up the
     add-one frequencies of the words in all training texts (``train_tokens``); ``n_known`` of
     the ``n_tokens`` occur there. ``score`` mixes that frequency of each word with the
-    probability of its subwords under a causal attention model, which counts what follows what
-    in all training texts, learns where to attend from a bounded sample of them and reads every
-    text in overlapping windows.
+    probability of its subwords under a causal attention model, which goes ``passes`` times over
+    all training texts and reads every text in overlapping windows.
 
     NULL and empty texts hold only the end. Repeated rows are scored each. The counts of the
     most frequent words travel with the tasks; other words meet theirs in a join.
@@ -214,7 +214,7 @@ def score_texts(
         training.select("text").mapInArrow(_word_counts, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "word-counts"
     )
     known = _held_counts(words, held_words)
-    model = train_model(training, known.ends, fit_documents, fit_chars, tokenizer)
+    model = train_model(training, passes, tokenizer)
     scored = stored(
         docs.select("doc_id", "text").mapInArrow(
             lambda batches: _score(batches, model, known, tokenizer),
