@@ -19,8 +19,10 @@ import numpy as np
 
 CLASSES = 1024
 STEP = 8
-WINDOW = 24
+WINDOW = 16
 WIDTH = 16
+#: Subwords with a query and a key of their own, the last one shared by all others.
+ATTENDING = 256
 END_ID = 0
 #: Windows worked on at once: their arrays stay in a processor's cache.
 CHUNK = 512
@@ -73,10 +75,11 @@ def _windows(model: AttentionModel, affinity: np.ndarray, stream: Stream, first:
     seen = model.kind[stream.seen[np.clip(keys, 0, len(stream.seen) - 1)]]
     own = seen[:, WINDOW - STEP :]
     target = model.kind[stream.next_ids[inside]]
-    pair = own[:, :, None] * CLASSES + seen[:, None, :]
+    asking, asked = np.minimum(own, ATTENDING - 1), np.minimum(seen, ATTENDING - 1)
+    pair = asking[:, :, None] * ATTENDING + asked[:, None, :]
     weight = np.take(affinity, pair)
     weight += model.bias[_DISTANCE]
-    np.clip(weight, None, 60, out=weight)
+    np.clip(weight, -30, 60, out=weight)  # numbers below normal floats would be slow
     np.exp(weight, out=weight)
     weight *= keys[:, None, :] >= stream.start[inside][:, :, None]
     weight /= weight.sum(axis=2, keepdims=True)
@@ -125,7 +128,7 @@ def first_model(counts: np.ndarray, pairs: np.ndarray, seed: int = 0) -> Attenti
     counts = counts + 0.5
     mass = np.bincount(kind, weights=counts, minlength=CLASSES)
     rng = np.random.default_rng(seed)
-    query, key = (rng.normal(size=(CLASSES, WIDTH)).astype(np.float32) * 0.1 for _ in range(2))
+    query, key = (rng.normal(size=(ATTENDING, WIDTH)).astype(np.float32) * 0.1 for _ in range(2))
     bias = -np.arange(WINDOW + 1, dtype=np.float32)
     bias[WINDOW] = -np.inf
     return AttentionModel(kind, counts / mass[kind], _distributions(pairs, mass / mass.sum()), query, key, bias)
@@ -164,7 +167,7 @@ def _pull(model: AttentionModel, stream: Stream, first: int, last: int, shared:
     Adds to ``shared`` what the windows expect of the values.
     """
     affinity = model.query @ model.key.T
-    pull, nearness = np.zeros(_TABLE), np.zeros((STEP, WINDOW))
+    pull, nearness = np.zeros(ATTENDING * ATTENDING), np.zeros((STEP, WINDOW))
     for start in range(first, last, CHUNK):
         weight, part, pair, cell = _windows(model, affinity, stream, start, min(last, start + CHUNK))
         weight.reshape(-1, WINDOW)[len(stream.seen) - start * STEP :] = 0  # the last window may reach beyond the texts
@@ -176,22 +179,22 @@ def _pull(model: AttentionModel, stream: Stream, first: int, last: int, shared:
         nearness += part.sum(axis=0)
     distances = np.bincount(_DISTANCE.ravel(), weights=nearness.ravel(), minlength=WINDOW + 1)
     distances[WINDOW] = 0
-    return pull.reshape(CLASSES, CLASSES).astype(np.float32), distances.astype(np.float32)
+    return pull.reshape(ATTENDING, ATTENDING).astype(np.float32), distances.astype(np.float32)
 
 
 #: Length of what ``learn`` returns.
-SUMS = 2 * _TABLE + 2 * CLASSES * WIDTH + WINDOW + 1
+SUMS = 2 * _TABLE + 2 * ATTENDING * WIDTH + WINDOW + 1
 
 
 def updated(model: AttentionModel, sums: np.ndarray) -> AttentionModel:
     """The model after a pass over all texts, given the total of what ``learn`` returned for its parts."""
     if not sums[-1]:
         return model
-    query, key, bias = np.split((sums[2 * _TABLE : -1] / sums[-1]).astype(np.float32), [CLASSES * WIDTH, 2 * CLASSES * WIDTH])
+    query, key, bias = np.split((sums[2 * _TABLE : -1] / sums[-1]).astype(np.float32), [ATTENDING * WIDTH, 2 * ATTENDING * WIDTH])
     seen_next = sums[: 2 * _TABLE].reshape(2, CLASSES, CLASSES).sum(axis=(0, 1))
     return model._replace(
         values=_distributions(sums[: 2 * _TABLE], seen_next / seen_next.sum()),
-        query=query.reshape(CLASSES, WIDTH),
-        key=key.reshape(CLASSES, WIDTH),
+        query=query.reshape(ATTENDING, WIDTH),
+        key=key.reshape(ATTENDING, WIDTH),
         bias=np.append(bias, np.float32(-np.inf)),
     )

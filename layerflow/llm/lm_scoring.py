@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from layerflow.llm.attention import (
     CLASSES,
-    END_ID,
     SUMS,
     AttentionModel,
     Stream,
@@ -83,24 +82,36 @@ def _held_counts(words: DataFrame, held_words: int) -> Counts:
     return Counts(table["word"].to_numpy(), table["n"].to_numpy(), ends, tokens, distinct)
 
 
-def _subwords(encoder: PieceTokenizer, texts: TextSlice) -> tuple[np.ndarray, np.ndarray]:
-    return with_end_ids(*encoder.encode(texts))
-
-
 def _encoded(batches: Iterator[pa.RecordBatch], tokenizer: str | None, code: str) -> Iterator[pa.RecordBatch]:
-    """The subwords of some texts end to end, each text closed by the end id."""
+    """Adds the subwords of every text, closed by the end id."""
     encoder = piece_tokenizer(tokenizer)
     for batch in batches:
         for texts in text_slices(batch.column("text")):
-            ids = _subwords(encoder, _lower(texts))[0]
-            yield pa.RecordBatch.from_arrays([pa.array([ids.astype(code).tobytes()], pa.binary())], names=["ids"])
+            ids, bounds = with_end_ids(*encoder.encode(_lower(texts)))
+            ids = ids.astype(code)
+            places = pa.py_buffer((bounds * ids.itemsize).astype(np.int32))
+            column = pa.Array.from_buffers(pa.binary(), texts.count, [None, places, pa.py_buffer(ids)])
+            yield pa.RecordBatch.from_arrays([*batch.slice(texts.first, texts.count).columns, column], names=[*batch.schema.names, "ids"])
+
 
+def _subwords(column: pa.Array, code: str) -> tuple[np.ndarray, np.ndarray]:
+    """The subwords of some texts end to end, and where each text starts and ends."""
+    column = column.cast(pa.large_binary())
+    _, places, data = column.buffers()
+    places = np.frombuffer(places, dtype=np.int64)[column.offset : column.offset + len(column) + 1]
+    ids = np.frombuffer(data, dtype=np.uint8)[places[0] : places[-1]].view(code)
+    return ids, (places - places[0]) // ids.itemsize
 
-def _streams(batches: Iterator[pa.RecordBatch], code: str) -> Iterator[Stream]:
+
+def _streams(batches: Iterator[pa.RecordBatch], code: str, size: int = 1 << 18) -> Iterator[Stream]:
+    """All texts of a task, about ``size`` subwords at a time."""
     for batch in batches:
-        for value in batch.column("ids"):
-            ids = np.frombuffer(value.as_buffer(), dtype=code)
-            yield stream_of(ids, np.append(0, np.flatnonzero(ids == END_ID) + 1))
+        first = 0
+        ids, bounds = _subwords(batch.column("ids"), code) if batch.num_rows else (None, None)
+        while first < batch.num_rows:
+            last = max(first + 1, int(np.searchsorted(bounds, bounds[first] + size, side="right")) - 1)
+            yield stream_of(ids[bounds[first] : bounds[last]], bounds[first : last + 1] - bounds[first])
+            first = last
 
 
 def _added_up(encoded: DataFrame, size: int, part: Callable[[Iterator[pa.RecordBatch]], np.ndarray]) -> np.ndarray:
@@ -117,17 +128,13 @@ def _added_up(encoded: DataFrame, size: int, part: Callable[[Iterator[pa.RecordB
     return out
 
 
-def train_model(docs: DataFrame, passes: int, tokenizer: str | None) -> AttentionModel:
-    """Learn the attention model from all texts.
+def train_model(encoded: DataFrame, passes: int, vocabulary: int, code: str) -> AttentionModel:
+    """Learn the attention model from the subwords ``ids`` of all texts.
 
     Subwords and their pairs are counted first. Then every pass lets each task learn from its
     own texts, starting from the same model, and joins what the tasks have learnt. Only sums of
     a fixed size leave the tasks.
     """
-    vocabulary = len(piece_tokenizer(tokenizer).opens)
-    code = np.min_scalar_type(vocabulary).str
-    encoded = stored(docs.select("text").mapInArrow(lambda batches: _encoded(batches, tokenizer, code), "ids binary"), "subwords")
-
     def subwords(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         return sum((np.bincount(s.next_ids, minlength=vocabulary) for s in _streams(batches, code)), np.zeros(vocabulary))
 
@@ -143,18 +150,20 @@ def train_model(docs: DataFrame, passes: int, tokenizer: str | None) -> Attentio
     return model
 
 
-def _score(batches: Iterator[pa.RecordBatch], model: AttentionModel, known: Counts, tokenizer: str | None) -> Iterator[pa.RecordBatch]:
+def _score(
+    batches: Iterator[pa.RecordBatch], model: AttentionModel, known: Counts, tokenizer: str | None, code: str
+) -> Iterator[pa.RecordBatch]:
     """Sums over the words each task knows, and what remains to be joined."""
-    encoder = piece_tokenizer(tokenizer)
+    spelled_bytes = piece_tokenizer(tokenizer).sizes
     row = TaskContext.get().partitionId() << 40
     end_base = float(known.base(np.array(known.ends)))
     for batch in batches:
         for texts in text_slices(batch.column("text")):
             texts = _lower(texts)
             words = words_of(texts)
-            ids, bounds = _subwords(encoder, texts)
+            ids, bounds = _subwords(batch.column("ids").slice(texts.first, texts.count), code)
             chances = log_chances(model, stream_of(ids, bounds))
-            sizes = encoder.sizes[ids]
+            sizes = spelled_bytes[ids]
             sizes[bounds[1:] - 1] = 0
             word = np.searchsorted(words.starts, np.cumsum(sizes) - 1, side="right") - 1
             doc = np.repeat(np.arange(texts.count), np.diff(bounds))
@@ -209,15 +218,19 @@ def score_texts(
     most frequent words travel with the tasks; other words meet theirs in a join.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"), learn.alias("learn"))
-    training = docs.where("learn").select("doc_id", "text")
+    vocabulary = len(piece_tokenizer(tokenizer).opens)
+    code = np.min_scalar_type(vocabulary).str
     words = stored(
-        training.select("text").mapInArrow(_word_counts, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "word-counts"
+        docs.where("learn").select("text").mapInArrow(_word_counts, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "word-counts"
     )
     known = _held_counts(words, held_words)
-    model = train_model(training, passes, tokenizer)
+    encoded = stored(
+        docs.mapInArrow(lambda batches: _encoded(batches, tokenizer, code), "doc_id long, text string, learn boolean, ids binary"), "subwords"
+    )
+    model = train_model(encoded.where("learn").select("ids"), passes, vocabulary, code)
     scored = stored(
-        docs.select("doc_id", "text").mapInArrow(
-            lambda batches: _score(batches, model, known, tokenizer),
+        encoded.select("doc_id", "text", "ids").mapInArrow(
+            lambda batches: _score(batches, model, known, tokenizer, code),
             "row long, doc_id long, n_tokens long, n_known long, base_score double, score double, "
             "rare array<long>, spelled array<float>",
         ),

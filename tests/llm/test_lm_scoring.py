@@ -7,7 +7,7 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
-from layerflow.llm.attention import STEP, WINDOW, classes_of, first_model, learn, log_chances, pair_counts, stream_of, updated
+from layerflow.llm.attention import ATTENDING, STEP, WINDOW, classes_of, first_model, learn, log_chances, pair_counts, stream_of, updated
 from layerflow.llm.lm_scoring import score_texts, text_likelihoods
 
 
@@ -52,7 +52,7 @@ def test_attention_equals_a_plain_loop():
             weights, chances = [], []
             for back in range(min(i + 1, window)):
                 own, seen = model.kind[text[i]], model.kind[text[i - back]]
-                weights.append(math.exp(float(model.query[own] @ model.key[seen]) + model.bias[back]))
+                weights.append(math.exp(float(model.query[min(own, ATTENDING - 1)] @ model.key[min(seen, ATTENDING - 1)]) + model.bias[back]))
                 chances.append(values[min(back, 1), seen, model.kind[target]] * model.share[target])
             chance = sum(w * c for w, c in zip(weights, chances, strict=True)) / sum(weights)
             assert math.isclose(found[first + i], math.log10(chance), abs_tol=1e-4)
