@@ -25,7 +25,7 @@ from layerflow.llm.attention import (
     updated,
 )
 from layerflow.llm.stored import stored
-from layerflow.llm.tokens import PieceTokenizer, piece_tokenizer, with_end_ids
+from layerflow.llm.tokens import piece_tokenizer, with_end_ids
 from layerflow.llm.words import TextSlice, text_slices, words_of
 
 #: Most frequent words whose counts every task holds; the counts of others are joined.
