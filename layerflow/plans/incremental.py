@@ -3,6 +3,9 @@
 A load touches the clients it has rows of, and those whose loans it restates under another
 client. Only these are computed anew, from all their rows so far; the others are copied. Each
 load makes one version of the table, so readers see the table before or after a load.
+
+A load may touch most clients, so lists of clients and loans are joined by sorting (the ``merge``
+hint): sent whole to every executor, they would first have to fit into the driver.
 """
 
 from __future__ import annotations
@@ -48,23 +51,23 @@ def portfolio(sources: Sources) -> DataFrame:
     names = latest_clients(sources["borrowers"]).select(key, "name", "income")
     seen = reduce(DataFrame.union, [sources[t].select(key, "load", F.lit(t == "credits").alias("loan")) for t in TABLES])
     clients = seen.where("client_id IS NOT NULL").groupBy("client_id").agg(F.max("load").alias("last_load"), F.max("loan").alias("loan")).where("loan")
-    rows = clients.join(loans, "client_id", "left").join(names, "client_id", "left").join(pledged, "client_id", "left")
+    rows = reduce(lambda df, facts: df.join(facts.hint("merge"), "client_id", "left"), (loans, names, pledged), clients)
     return portfolio_metrics(rows).select(*COLUMNS)
 
 
 def touched_clients(sources: Sources, load: int) -> DataFrame:
     """Clients with rows in a load, and all earlier holders of the loans it restates."""
     new = {t: sources[t].where(F.col("load") == load) for t in TABLES}
-    restated = sources["credits"].join(new["credits"].select("credit_id").distinct(), "credit_id", "left_semi")
+    restated = sources["credits"].join(new["credits"].select("credit_id").distinct().hint("merge"), "credit_id", "left_semi")
     rows = [restated, new["borrowers"], new["collaterals"]]
     return reduce(DataFrame.union, [df.select(F.col("client_id").cast("int").alias("client_id")) for df in rows]).where("client_id IS NOT NULL").distinct()
 
 
 def rows_of_clients(sources: Sources, clients: DataFrame) -> Sources:
     """Everything the portfolio rows of some clients depend on: their rows, and all versions of the loans they ever held."""
-    ids = clients.select(F.col("client_id").alias("_id"))
+    ids = clients.select(F.col("client_id").alias("_id")).hint("merge")
     own = {t: df.join(ids, F.col("client_id") == F.col("_id"), "left_semi") for t, df in sources.items()}
-    held = own["credits"].select("credit_id").distinct()
+    held = own["credits"].select("credit_id").distinct().hint("merge")
     return own | {"credits": sources["credits"].join(held, "credit_id", "left_semi")}
 
 
@@ -82,13 +85,12 @@ def apply_load(spark: SparkSession, path: str, sources: Sources, load: int) -> D
     known = {t: df.where(F.col("load") <= load) for t, df in sources.items()}
     if folder is None:
         return commit_version(spark, path, portfolio(known), load)
-    touched = touched_clients(known, load).persist()
-    try:
-        anew = portfolio(rows_of_clients(known, touched)).join(touched, "client_id", "left_semi")
-        kept = read_table(spark, folder).join(touched, "client_id", "left_anti")
-        return commit_version(spark, path, kept.unionByName(anew), load)
-    finally:
-        touched.unpersist()
+    stored = new_run_dir(spark, "touched-clients")
+    touched_clients(known, load).write.parquet(stored)
+    touched = read_table(spark, stored)
+    anew = portfolio(rows_of_clients(known, touched)).join(touched.hint("merge"), "client_id", "left_semi")
+    kept = read_table(spark, folder).join(touched.hint("merge"), "client_id", "left_anti")
+    return commit_version(spark, path, kept.unionByName(anew), load)
 
 
 def numbered_sources(spark: SparkSession, source_dir: str, ends: Sequence[_dt.datetime] = LOAD_ENDS) -> Sources:

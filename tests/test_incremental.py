@@ -51,3 +51,11 @@ def test_only_touched_clients_are_computed_anew(spark):
     sources = _sources(spark, [(1, 10, 5.0, 1), (3, 30, 9.0, 1), (1, 20, 6.0, 2)])
     known = {t: df.where("load <= 2") for t, df in sources.items()}
     assert sorted(r.client_id for r in incremental.touched_clients(known, 2).collect()) == [10, 20]
+
+
+def test_lists_of_clients_and_loans_are_not_sent_through_the_driver(spark, data_root):
+    sources = incremental.numbered_sources(spark, f"{data_root}/sf0.001")
+    touched = incremental.touched_clients(sources, 2)
+    rows = incremental.rows_of_clients(sources, touched)
+    for df in (touched, *rows.values(), incremental.portfolio(rows)):
+        assert "Broadcast" not in df._jdf.queryExecution().executedPlan().toString()
