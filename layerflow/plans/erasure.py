@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from layerflow.plans import layers, marts
 from layerflow.plans.jobs import DEFAULT_AS_OF, REFRESH_ORDER, refresh, table_path
 from layerflow.sources.schemas import read_source
-from layerflow.sources.storage import PARTITION_COLUMNS, new_run_dir, read_partitioned, replace_partitions, write_partitioned
+from layerflow.sources.storage import PARTITION_COLUMNS, new_run_dir, read_partitioned, read_table, replace_partitions, write_partitioned
 
 # Every table of a full refresh that names clients.
 CLIENT_TABLES = [n for n in REFRESH_ORDER if n not in ("parsed_market", "refined_market", "market_insights")]
@@ -45,7 +45,7 @@ def _finish_stopped_run(spark: SparkSession, path: str) -> None:
     kept = f"{path}/{KEPT_ROWS}"
     if waiting := _days(spark, kept):
         if missing := waiting - _days(spark, path):
-            replace_partitions(read_partitioned(spark, kept).where(_on_days(list(missing))), path)
+            replace_partitions(read_partitioned(spark, kept).where(_on_days(list(missing))), path, many_days=False)
         _forget_kept_rows(spark, path)
 
 
@@ -68,9 +68,9 @@ def erase_from_table(spark: SparkSession, path: str, client_ids: DataFrame) -> t
     before, gone = sum(d.n for d in days), sum(d.gone for d in days)
     if touched := [d for d in days if d.gone]:
         rows = marked.where(_on_days(touched) & F.col("_erased").isNull()).drop("_erased")
-        write_partitioned(rows, f"{path}/{KEPT_ROWS}")
+        write_partitioned(rows, f"{path}/{KEPT_ROWS}", many_days=len(touched) > 1)
         if [d for d in touched if d.n > d.gone]:
-            replace_partitions(read_partitioned(spark, f"{path}/{KEPT_ROWS}"), path)
+            replace_partitions(read_partitioned(spark, f"{path}/{KEPT_ROWS}"), path, many_days=False)
         for day in (d for d in touched if d.n == d.gone):
             folder = "/".join(f"{c}={day[c]}" for c in PARTITION_COLUMNS)
             no_rows = spark.createDataFrame([], table.drop(*PARTITION_COLUMNS).schema)
@@ -88,8 +88,12 @@ def erase_clients(
     doesn't keep the others from being erased; its error is raised at the end. Run the same call
     again after a stop: finished tables then report nothing to erase.
     """
+    # Stored, the ids are known to be few, so that the tables needn't be shuffled to find their rows.
+    listed = new_run_dir(spark, "erased-clients")
+    client_ids.select("client_id").distinct().write.parquet(listed)
+    leaving = read_table(spark, listed)
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        jobs = [pool.submit(erase_from_table, spark, table_path(warehouse, name), client_ids) for name in names]
+        jobs = [pool.submit(erase_from_table, spark, table_path(warehouse, name), leaving) for name in names]
     return spark.createDataFrame([(name, *job.result()) for name, job in zip(names, jobs)], REPORT)
 
 

@@ -7,6 +7,7 @@ import pytest
 from compare import duck_rows, duckdb_views, mismatches, spark_rows
 from layerflow.plans import erasure
 from layerflow.plans.jobs import table_path
+from layerflow.sources import storage
 from layerflow.sources.storage import read_partitioned, write_partitioned
 
 UTC = dt.timezone.utc
@@ -96,3 +97,12 @@ def test_report_matches_reference_sql(spark, data_root, folder):
     columns, expected = duck_rows(duckdb_views(f"{data_root}/{folder}"), erasure.ERASED_CLIENTS_SQL)
     assert found.columns == columns
     assert mismatches(spark_rows(found), expected) == []
+
+
+def test_a_table_of_one_day_is_not_shuffled(spark, scratch, monkeypatch):
+    frame = spark.createDataFrame(ROWS[:4], "client_id int, name string, ingestion_date timestamp")
+    write_partitioned(frame, table_path(scratch, NAMES[0]))
+    gathered = []
+    monkeypatch.setattr(storage, "gathered_by", lambda df, *columns: gathered.append(columns) or df)
+    report = erasure.erase_clients(spark, scratch, _ids(spark, 2), NAMES[:1]).first()
+    assert tuple(report) == (NAMES[0], 4, 2, 2) and gathered == []
