@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from layerflow.operators.components import connected_components
 from layerflow.sources.storage import new_run_dir
 
-# Spellings that share halves of name and address; larger groups are split by their whole addresses.
+# Spellings whose addresses are alike; larger groups are split by their names.
 GROUP_ROWS = 100
 
 
@@ -39,16 +41,24 @@ def shortened(text: Column) -> Column:
     return F.array_distinct(F.concat(F.array(text), cut))
 
 
+def _alike_in_name(groups: DataFrame) -> DataFrame:
+    """Pairs ``(a, b)`` of rows of ``groups(node, name, key)`` that share a key and have names at most one edit apart."""
+    left, right = (groups.select("key", F.col("node").alias(end), F.col("name").alias(f"name_{end}")) for end in "ab")
+    return left.join(right, "key").where((F.col("a") < F.col("b")) & (F.levenshtein("name_a", "name_b", 1) >= 0)).select("a", "b")
+
+
 def near_spellings(spellings: DataFrame, group_rows: int = GROUP_ROWS) -> DataFrame:
     """Links ``(a, b)`` between rows of ``spellings(node, name, address)`` with both texts at most one edit apart."""
-    by_name = spellings.select("node", "address", F.explode(half_keys(F.col("name"))).alias("of_name"))
-    keys = by_name.select("node", "address", "of_name", F.explode(half_keys(F.col("address"))).alias("of_address"))
-    keys = keys.select("node", "address", F.xxhash64("of_name", "of_address").alias("key"))
+    # Whole addresses tell people apart far better than parts of names and addresses, which are common.
+    keys = spellings.select("node", "name", F.explode(shortened(F.col("address"))).alias("of_address"))
+    keys = keys.select("node", "name", F.xxhash64("of_address").alias("key"))
     sizes = keys.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     shared = keys.join(sizes, "key")
-    split = shared.where(F.col("n") > group_rows).select("node", "key", F.explode(shortened(F.col("address"))).alias("part"))
-    groups = shared.where(F.col("n") <= group_rows).select("node", "key").union(split.select("node", F.xxhash64("key", "part")))
-    pairs = groups.select(F.col("node").alias("a"), "key").join(groups.select(F.col("node").alias("b"), "key"), "key").where("a < b")
+    # Halves of names make fewer rows, but in a very large group many names share one.
+    name_keys = F.when(F.col("n") <= group_rows**2, half_keys(F.col("name"))).otherwise(shortened(F.col("name")))
+    split = shared.where(F.col("n") > group_rows).select("node", "name", "key", F.explode(name_keys).alias("of_name"))
+    groups = [shared.where(F.col("n") <= group_rows), split.select("node", "name", F.xxhash64("key", "of_name").alias("key"))]
+    pairs = reduce(DataFrame.union, [_alike_in_name(group) for group in groups])
     left, right = (
         spellings.select(F.col("node").alias(end), F.col("name").alias(f"name_{end}"), F.col("address").alias(f"address_{end}")) for end in "ab"
     )
