@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from layerflow.plans import layers, marts
 from layerflow.plans.jobs import DEFAULT_AS_OF, REFRESH_ORDER, refresh, table_path
+from layerflow.sources import storage
 from layerflow.sources.schemas import read_source
-from layerflow.sources.storage import PARTITION_COLUMNS, new_run_dir, read_partitioned, read_table, replace_partitions, write_partitioned
+from layerflow.sources.storage import PARTITION_COLUMNS, new_run_dir, read_partitioned, read_table, write_partitioned
 
 # Every table of a full refresh that names clients.
 CLIENT_TABLES = [n for n in REFRESH_ORDER if n not in ("parsed_market", "refined_market", "market_insights")]
@@ -27,6 +28,11 @@ KEPT_ROWS = "_kept"
 REPORT = "table_name string, rows_before bigint, rows_erased bigint, rows_after bigint"
 
 
+def replace_partitions(rows: DataFrame, path: str) -> None:
+    """Replace the days of ``rows``, which were stored by day and so needn't be gathered again."""
+    storage.replace_partitions(rows, path, many_days=False)
+
+
 def _on_days(days: Sequence[Row]) -> Column:
     """Rows of the given days, as a condition that prunes partitions."""
     same = [reduce(Column.__and__, [F.col(c) == day[c] for c in PARTITION_COLUMNS]) for day in days]
@@ -45,7 +51,7 @@ def _finish_stopped_run(spark: SparkSession, path: str) -> None:
     kept = f"{path}/{KEPT_ROWS}"
     if waiting := _days(spark, kept):
         if missing := waiting - _days(spark, path):
-            replace_partitions(read_partitioned(spark, kept).where(_on_days(list(missing))), path, many_days=False)
+            replace_partitions(read_partitioned(spark, kept).where(_on_days(list(missing))), path)
         _forget_kept_rows(spark, path)
 
 
@@ -70,7 +76,7 @@ def erase_from_table(spark: SparkSession, path: str, client_ids: DataFrame) -> t
         rows = marked.where(_on_days(touched) & F.col("_erased").isNull()).drop("_erased")
         write_partitioned(rows, f"{path}/{KEPT_ROWS}", many_days=len(touched) > 1)
         if [d for d in touched if d.n > d.gone]:
-            replace_partitions(read_partitioned(spark, f"{path}/{KEPT_ROWS}"), path, many_days=False)
+            replace_partitions(read_partitioned(spark, f"{path}/{KEPT_ROWS}"), path)
         for day in (d for d in touched if d.n == d.gone):
             folder = "/".join(f"{c}={day[c]}" for c in PARTITION_COLUMNS)
             no_rows = spark.createDataFrame([], table.drop(*PARTITION_COLUMNS).schema)
