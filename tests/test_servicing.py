@@ -6,6 +6,7 @@ import pytest
 
 from layerflow.operators.quality import QualityGateError
 from layerflow.plans import jobs, servicing
+from layerflow.sources import storage
 
 Q1, Q2, Q3 = dt.date(2026, 12, 31), dt.date(2027, 3, 31), dt.date(2027, 6, 30)
 LOADED, LATER = dt.datetime(2027, 7, 5), dt.datetime(2027, 7, 9)
@@ -90,3 +91,26 @@ def test_declared_tables(spark, data_root, scratch):
         jobs.run_declared_tables(spark, [strict], source, scratch)
     with pytest.raises(ValueError, match="missing|cannot read"):
         jobs.read_table(spark, f"{scratch}/parsed/t")
+
+
+def test_totals_per_loan_are_summed_in_parts_that_follow_the_rows(tables, monkeypatch):
+    monkeypatch.setattr(storage, "ROWS_PER_PART", 2)
+    totals = jobs.STATEMENT_TABLES[2]["transform"](tables[0])
+    assert totals.rdd.getNumPartitions() == len(STATEMENTS) // 2
+    assert {tuple(r) for r in totals.collect()} == {(1, 300.0, 100.0), (2, 40.0, 20.0), (3, 21.0, 7.0), (9, 5.0, 5.0)}
+
+
+def test_parts_grow_in_number_then_in_size():
+    assert [storage.parts_for(n) for n in (0, 250_000, 10**8, 8 * 10**8, 4 * 10**9)] == [1, 2, 200, 200, 1000]
+
+
+@pytest.mark.parametrize(("loads", "day"), [([LOADED, LOADED], LOADED.date()), ([LOADED, LATER], None), ([LOADED, None], None)])
+def test_tables_of_one_day_are_written_without_sorting(spark, scratch, monkeypatch, loads, day):
+    known = []
+    real = jobs.write_partitioned
+    monkeypatch.setattr(jobs, "write_partitioned", lambda *args, **named: known.append(named["day"]) or real(*args, **named))
+    spark.createDataFrame(list(enumerate(loads)), "id long, ingestion_date timestamp").write.parquet(f"{scratch}/loads.parquet")
+    jobs.run_declared_tables(spark, [{"name": "kept", "layer": "refined", "inputs": ["loads"]}], scratch, scratch)
+    assert known == [day]
+    stored = {r.id: (r.year, r.month, r.day) for r in jobs.read_table(spark, f"{scratch}/refined/kept").collect()}
+    assert stored == {i: (x.year, x.month, x.day) if x else (None,) * 3 for i, x in enumerate(loads)}
