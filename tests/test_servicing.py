@@ -60,6 +60,21 @@ def test_arrears_migration(tables):
     }
 
 
+def test_loans_are_grouped_in_parts_that_follow_the_rows(tables, monkeypatch):
+    monkeypatch.setattr(storage, "ROWS_PER_PART", 3)
+    dealt = []
+    real = servicing.latest_statements
+    monkeypatch.setattr(servicing, "latest_statements", lambda df: dealt.append(df.rdd.getNumPartitions()) or real(df))
+    rows = {(r.vintage, r.cut_date): tuple(r)[2:] for r in servicing.portfolio_performance_frame(*tables[:2]).collect()}
+    assert dealt == [(len(STATEMENTS) + len(CREDITS)) // 3]
+    week = dt.date(2027, 7, 5)
+    assert rows == {
+        (week, Q1): (3, 620.0, 1, 0, 0.0, 10 / 117),
+        (week, Q2): (3, 620.0, 1, 1, 1 / 3, 67 / 224),
+        (week, Q3): (3, 620.0, 2, 1, 1 / 3, 77 / 241),
+    }
+
+
 def test_client_history(spark):
     days = [dt.datetime(2026, 10, d) for d in range(1, 6)]
     incomes = [1.0, 1.0, None, None, 1.0]
